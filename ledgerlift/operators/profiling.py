@@ -134,32 +134,27 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs: tuple[float, ...]) ->
     ).select("_r.*").where(F.col("v").isNotNull())
     ranked = with_position(longf, [F.col("column"), F.col("v")], "_pos")
     starts = ranked.groupBy("column").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    h = F.col("_q") * (F.col("_n") - 1)
     wanted = starts.select(
-        "column",
+        F.col("column").alias("_wc"),
         "_start",
-        F.explode(F.array(*[F.lit(q) for q in qs])).alias("q"),
         "_n",
+        F.explode(F.array(*[F.lit(q) for q in qs])).alias("_q"),
     ).select(
-        "column",
-        "q",
-        "_start",
-        (F.col("q") * (F.col("_n") - 1)).alias("_h"),
-    ).select(
-        "column",
-        "q",
-        "_h",
-        (F.col("_start") + F.floor("_h")).cast("bigint").alias("_lo"),
-        (F.col("_start") + F.least(F.ceil("_h"), F.floor("_h") + 1)).cast("bigint").alias("_hi"),
+        "_wc",
+        "_q",
+        h.alias("_h"),
+        (F.col("_start") + F.floor(h)).cast("bigint").alias("_lo"),
+        (F.col("_start") + F.ceil(h)).cast("bigint").alias("_hi"),
     )
     # At most len(columns) * len(qs) rows.
     wanted = F.broadcast(wanted)
-    lo = ranked.join(wanted, (ranked["column"] == wanted["column"]) & (ranked["_pos"] == wanted["_lo"]))
-    lo = lo.select(wanted["column"], "q", "_h", F.col("v").alias("_vlo"), "_hi")
-    hi = ranked.select(F.col("column").alias("_c2"), F.col("_pos").alias("_p2"), F.col("v").alias("_vhi"))
-    both = lo.join(hi, (lo["column"] == hi["_c2"]) & (lo["_hi"] == hi["_p2"]), "left")
+    at_lo = ranked.select(F.col("column").alias("_wc"), F.col("_pos").alias("_lo"), F.col("v").alias("_vlo"))
+    at_hi = ranked.select(F.col("column").alias("_wc"), F.col("_pos").alias("_hi"), F.col("v").alias("_vhi"))
+    both = wanted.join(at_lo, ["_wc", "_lo"]).join(at_hi, ["_wc", "_hi"])
     frac = F.col("_h") - F.floor("_h")
     value = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
-    return both.select("column", "q", value.alias("value"))
+    return both.select(F.col("_wc").alias("column"), F.col("_q").alias("q"), value.alias("value"))
 
 
 def distinct_values_table(df: DataFrame, column: str) -> DataFrame:
