@@ -112,14 +112,23 @@ def classification_report(scored: DataFrame, group: str = "run_id") -> DataFrame
 
     c = c.select("*", f1("p0", "r0").alias("f0"), f1("p1", "r1").alias("f1"))
     nul = F.lit(None).cast("double")
+
+    def row(name: str, p: Column, r: Column, f: Column, support: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("class"),
+            p.cast("double").alias("precision"),
+            r.cast("double").alias("recall"),
+            f.cast("double").alias("f1"),
+            support.cast("bigint").alias("support"),
+        )
+
     items = [
-        F.struct(F.lit("0").alias("class"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), nul, nul, F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), w("p0", "p1"), w("r0", "r1"), w("f0", "f1"), F.col("n")),
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("accuracy", nul, nul, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, F.col("n")),
+        row("weighted avg", w("p0", "p1"), w("r0", "r1"), w("f0", "f1"), F.col("n")),
     ]
     return c.select(group, F.explode(F.array(*items)).alias("_r")).select(
         group,

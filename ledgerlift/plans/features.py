@@ -26,6 +26,7 @@ from ledgerlift.operators.account_aggregates import (
 )
 from ledgerlift.operators.sequences import HOT_ROWS, MAX_HOT, payment_sequence_stats
 from ledgerlift.schema import NAMED_TYPES, STANDARD_FEATURES, type_column
+from ledgerlift.session import stable
 
 EARLY_DAYS = 30
 
@@ -123,18 +124,29 @@ def unguarded_ratio_columns() -> list[Column]:
     ]
 
 
+def materialized_base(ledger: DataFrame) -> DataFrame:
+    """The per-account base aggregate, written once and read back.
+
+    The base feeds the list of very large accounts, the account start times
+    and the final join; materialising it keeps that to one scan of the ledger.
+    """
+    return stable(account_base(ledger), "account-base")
+
+
 def account_rollup(
     ledger: DataFrame,
     early_days: int = EARLY_DAYS,
     hot_rows: int = HOT_ROWS,
     max_hot: int = MAX_HOT,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Raw per-account aggregates before ratios and fills (one row per account).
 
     Payment statistics, gap and early columns are NULL for accounts without
     payment rows; ``n_early_rows`` is NULL or 0 without early payments.
     """
-    base = account_base(ledger)
+    if base is None:
+        base = materialized_base(ledger)
     seq = payment_sequence_stats(ledger, base, "input", early_days, hot_rows, max_hot)
     acc = base.join(seq, "account_id", "left")
     no_amounts = F.col("payment_count") == 0
@@ -226,10 +238,9 @@ def kit_column(kit: str) -> str:
     return "kit_" + kit
 
 
-def account_kits(ledger: DataFrame) -> list[str]:
+def account_kits(base: DataFrame) -> list[str]:
     """Sorted distinct first kits of the accounts (the indicator vocabulary)."""
-    base = account_base(ledger).where(F.col("kit_type").isNotNull())
-    return distinct_values(base, "kit_type")
+    return distinct_values(base.where(F.col("kit_type").isNotNull()), "kit_type")
 
 
 def extended_columns(kits: list[str]) -> list[str]:
@@ -287,9 +298,10 @@ def extended_rollup(
     repairs, matrices) use these expressions instead of looking kit columns up
     by name. The kit vocabulary is collected from the ledger unless given.
     """
+    base = materialized_base(ledger)
     if kits is None:
-        kits = account_kits(ledger)
-    acc = account_rollup(ledger, early_days, hot_rows)
+        kits = account_kits(base)
+    acc = account_rollup(ledger, early_days, hot_rows, base=base)
     acc = acc.select(
         "*",
         *[c.alias("_u_" + n) for c, n in zip(unguarded_ratio_columns(), RATIO_COLUMNS)],

@@ -31,11 +31,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), "ledgerlift", *parts)
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the checkpoint folder and cut its lineage.
+def stable(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
-    Used where a result is read more than once and must not be recomputed
-    differently (global positions, chosen splits, fitted inputs).
+    Used where an intermediate is read more than once (so it is computed once,
+    in one job) or must not be recomputed differently (global positions). The
+    written table also survives the loss of the executors that computed it.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = work_path(spark, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
