@@ -164,36 +164,21 @@ def payment_sequence_stats(
 def with_account_start(ledger: DataFrame, base: DataFrame, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
     """Every keyed ledger row with its account's first transaction time ``t0``.
 
-    Rows of very large accounts are spread over ``n`` salts (by ``txn_seq``)
-    and their ``t0`` row is replicated ``n`` times, so no single task receives
-    a whole large account.
+    Rows of very large accounts are spread over several salts by ``txn_seq``
+    and their ``t0`` row is replicated per salt (see
+    :func:`ledgerlift.operators.skew.salted_lookup`), so no single task
+    receives a whole large account.
     """
-    hot = F.broadcast(
-        base.where(F.col("n_rows") > F.lit(hot_rows))
-        .orderBy(F.col("n_rows").desc(), F.col("account_id"))
-        .limit(max_hot)
-        .select("account_id", F.ceil(F.col("n_rows") / F.lit(hot_rows)).cast("int").alias("_n_salt"))
-    )
-    rows = (
-        ledger.where(F.col("account_id").isNotNull())
-        .join(hot, "account_id", "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_n_salt").isNull(), F.lit(0)).otherwise(F.pmod(F.col("txn_seq"), F.col("_n_salt"))),
-        )
-        .drop("_n_salt")
-    )
-    starts = (
-        base.select("account_id", F.col("first_transaction_date").alias("t0"))
-        .join(hot, "account_id", "left")
-        .select(
-            "account_id",
-            "t0",
-            F.explode(
-                F.when(F.col("_n_salt").isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col("_n_salt") - 1)
-                )
-            ).alias("_salt"),
-        )
+    from ledgerlift.operators.skew import salted_lookup
+
+    starts = base.select("account_id", F.col("first_transaction_date").alias("t0"))
+    return salted_lookup(
+        ledger.where(F.col("account_id").isNotNull()),
+        starts,
+        ["account_id"],
+        base.select("account_id", "n_rows"),
+        "n_rows",
+        F.col("txn_seq"),
+        rows_per_task=hot_rows,
+        max_hot=max_hot,
     )
-    return rows.join(starts, ["account_id", "_salt"], "inner").drop("_salt")
