@@ -374,13 +374,13 @@ def build_account_features(spark: SparkSession, tables_dir: str, out_path: str |
     """The standard account table of the whole ledger, written as CSV with a header.
 
     The table is written (overwriting) to ``out_path``, by default a folder
-    below the shared checkpoint folder, and returned as read back from there,
-    so the returned DataFrame does not recompute the rollup.
+    below the shared checkpoint folder. The rollup is materialised once, so
+    the CSV and the returned DataFrame do not recompute it.
     """
+    from ledgerlift.session import stable, work_path
     from ledgerlift.sources.csv_files import write_features_csv
-    from ledgerlift.session import work_path
 
-    table = feat.build_account_features(read_ledger(spark, tables_dir))
+    table = stable(feat.build_account_features(read_ledger(spark, tables_dir)), "account-features")
     path = out_path or work_path(spark, "account_features", _slug(tables_dir))
     write_features_csv(table, path)
     return table
