@@ -50,6 +50,12 @@ def is_type(txn_type: str, column: str = "txn_type") -> Column:
     return F.coalesce(F.col(column) == F.lit(txn_type), F.lit(False))
 
 
+def type_filter(txn_type: str, column: str = "txn_type") -> Column:
+    """Filter predicate for an exact transaction type; a plain equality so that
+    it reaches the Parquet scan as a pushed-down filter."""
+    return F.col(column) == F.lit(txn_type)
+
+
 def time_order(ts: str = "txn_ts", seq: str = "txn_seq") -> Column:
     """Sort key of the ledger's time order: time ascending, missing times
     after every dated row, then input position."""

@@ -27,6 +27,7 @@ from ledgerlift.functions.expressions import (
     ieee_div,
     is_type,
     last_non_null,
+    type_filter,
     nan_to_null,
     time_order,
 )
@@ -135,7 +136,7 @@ def final_status(ledger: DataFrame) -> DataFrame:
 
 def payment_amount_stats(ledger: DataFrame) -> DataFrame:
     """Payment amount and days-purchased statistics of accounts with payments."""
-    pays = keyed_rows(ledger).where(is_type(PAYMENT))
+    pays = keyed_rows(ledger).where(type_filter(PAYMENT))
     return pays.groupBy("account_id").agg(
         F.count("amount").alias("payment_count"),
         F.avg("amount").alias("payment_mean"),

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.expressions import elapsed_days, epoch_micros, is_type
+from ledgerlift.functions.expressions import elapsed_days, epoch_micros, type_filter
 from ledgerlift.operators.account_aggregates import keyed_rows
 from ledgerlift.schema import PAYMENT
 
@@ -88,7 +88,7 @@ def payment_sequence_stats(
 
     pays = (
         keyed_rows(ledger)
-        .where(is_type(PAYMENT))
+        .where(type_filter(PAYMENT))
         .select("account_id", "txn_seq", "txn_ts", "amount", "days_purchased")
         .join(hot, "account_id", "left")
     )

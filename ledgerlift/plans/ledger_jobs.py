@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.expressions import elapsed_days, is_type
+from ledgerlift.functions.expressions import elapsed_days, type_filter
 from ledgerlift.operators import account_aggregates as agg
-from ledgerlift.operators.account_aggregates import account_base, keyed_rows
+from ledgerlift.operators.account_aggregates import account_base
 from ledgerlift.operators.ordering import preview_ledger as _preview
 from ledgerlift.operators.ordering import sort_chronologically as _sort
 from ledgerlift.operators.profiling import with_date_parts
@@ -22,8 +22,6 @@ from ledgerlift.plans import features as feat
 from ledgerlift.schema import PAYMENT
 from ledgerlift.sources.tables import read_ledger
 
-# Shared SQL fragments: the time order and floored whole days.
-# (Written out in each statement below so every statement stands alone.)
 
 
 def first_plan_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +280,7 @@ FROM ledger
 
 def filter_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows whose type is exactly 'Payment', all columns unchanged."""
-    return read_ledger(spark, tables_dir).where(is_type(PAYMENT))
+    return read_ledger(spark, tables_dir).where(type_filter(PAYMENT))
 
 
 FILTER_PAYMENTS_SQL = "SELECT * FROM ledger WHERE txn_type = 'Payment'"

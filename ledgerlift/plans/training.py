@@ -43,6 +43,9 @@ class ForestSettings:
     max_depth: int = 12
     max_bins: int = 64
     seed: int = SEED
+    # Memory for split statistics per pass: more nodes are split per pass
+    # over the data, so deep trees need fewer passes.
+    max_memory_mb: int = 1024
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -90,6 +93,9 @@ def _classifier(settings: ForestSettings, features_col: str, prefix: str) -> Ran
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         seed=settings.seed,
+        maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
 
 
@@ -105,6 +111,9 @@ def _regressor(settings: ForestSettings, features_col: str, prefix: str) -> Rand
         featureSubsetStrategy="all",
         bootstrap=True,
         seed=settings.seed,
+        maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
 
 
@@ -245,6 +254,6 @@ def fit_logistic(train: DataFrame, feature_cols: list[str], max_iter: int = 1000
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
-        tol=1e-12,
+        tol=1e-10,
     )
     return Pipeline(stages=[assembler, lr]).fit(train)
