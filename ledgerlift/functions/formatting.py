@@ -27,10 +27,18 @@ def scaled_round_half_even(x: Column, decimals: int) -> Column:
     lo = x - hi
     err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
     f = F.floor(p)
-    d = (p - f) + err
-    up = F.when(d > 0.5, 1).when((d == 0.5) & (F.pmod(f, F.lit(2)) == 1), 1).otherwise(0)
-    down = F.when(d < -0.5, -1).when((d == -0.5) & (F.pmod(f, F.lit(2)) == 1), -1).otherwise(0)
-    return (f + up + down).cast("bigint")
+    # p - f and 0.5 are both multiples of p's unit in the last place, so
+    # |err| (at most half of it) can only decide the exact-half case.
+    r = p - f
+    up = (
+        F.when(r > 0.5, 1)
+        .when(r < 0.5, 0)
+        .when(err > 0, 1)
+        .when(err < 0, 0)
+        .when(F.pmod(f, F.lit(2)) == 1, 1)
+        .otherwise(0)
+    )
+    return (f + up).cast("bigint")
 
 
 def _digits(k: Column, decimals: int) -> tuple[Column, Column, Column]:
