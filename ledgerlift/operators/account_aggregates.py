@@ -213,22 +213,20 @@ def transaction_type_counts(ledger: DataFrame, types: list[str] | None = None) -
     """Rows per (account, transaction type), zero for pairs without rows.
 
     The type vocabulary is every distinct non-null type of the ledger unless
-    given. Counts are pre-aggregated per (account, type); the zero rows come
-    from expanding each account over the vocabulary, which is small.
+    given. One partial-aggregating ``groupBy`` counts every type per account
+    (one conditional count per type), and an ``explode`` turns the counts
+    into rows, so the zero pairs need no join.
     """
     rows = keyed_rows(ledger)
     if types is None:
         types = distinct_values(rows.where(F.col("txn_type").isNotNull()), "txn_type")
-    counts = (
-        rows.where(F.col("txn_type").isNotNull())
-        .groupBy("account_id", "txn_type")
-        .agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("account_id").agg(
+        *[F.count_if(F.col("txn_type") == F.lit(t)).alias(f"_n{i}") for i, t in enumerate(types)]
     )
-    vocab = F.array(*[F.lit(t) for t in types]) if types else F.array().cast("array<string>")
-    grid = rows.select("account_id").distinct().select("account_id", F.explode(vocab).alias("txn_type"))
-    return (
-        grid.join(counts, ["account_id", "txn_type"], "left")
-        .select("account_id", "txn_type", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    items = [F.struct(F.lit(t).alias("txn_type"), F.col(f"_n{i}").alias("n")) for i, t in enumerate(types)]
+    vocab = F.array(*items) if items else F.array().cast("array<struct<txn_type:string,n:bigint>>")
+    return counts.select("account_id", F.explode(vocab).alias("_r")).select(
+        "account_id", "_r.txn_type", F.col("_r.n").cast("bigint").alias("n")
     )
 
 

@@ -337,3 +337,16 @@ def scoring_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, parsed, status = _parsed_uploads(spark, tables_dir)
     return file_feature_matrix(U.ledger_rows(parsed, status))
+
+
+def score_csv_files(spark: SparkSession, model_dir: str, in_path: str, out_path: str, fmt: str = "csv") -> int:
+    """Score headed ledger CSV files with saved models and write the predictions.
+
+    The files are validated first (every missing required column is named in
+    one error). Returns the number of prediction rows written.
+    """
+    from ledgerlift.plans.scoring import predict_accounts
+    from ledgerlift.sources.csv_files import read_ledger_csv, write_predictions
+
+    clf, reg = load_models(spark, model_dir)
+    return write_predictions(predict_accounts(read_ledger_csv(spark, in_path), clf, reg), out_path, fmt)

@@ -70,10 +70,13 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     missing = missing_headers(raw.columns)
     if missing:
         raise LedgerValidationError("missing required columns: " + ", ".join(missing))
+    from ledgerlift.operators.ordering import with_position
+
+    # Input order: file, then split within the file, then row within the split.
     order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
                      F.monotonically_increasing_id())
-    ranked = raw.select("*", order.alias("_ord"))
-    typed = typed_ledger(ranked, seq=F.monotonically_increasing_id())
+    ranked = with_position(raw.select("*", order.alias("_ord")), [F.col("_ord")], "_pos")
+    typed = typed_ledger(ranked, seq=F.col("_pos"))
     text_ts = missing_to_null(F.col("txn_ts"))
     return typed.withColumn("txn_ts", parse_timestamp(text_ts))
 
@@ -81,3 +84,22 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_features_csv(accounts: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the account table as headed CSV files."""
     accounts.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_predictions(predictions: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Write a prediction table as CSV (with header), JSON or Parquet, overwriting,
+    and return its row count, observed while writing (no second pass)."""
+    from pyspark.sql import Observation
+
+    obs = Observation("predictions")
+    observed = predictions.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    return int(obs.get["rows"])
