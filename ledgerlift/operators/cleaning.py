@@ -70,15 +70,23 @@ def median_repair_values(df: DataFrame, exprs: Exprs, approx: bool = False, accu
     column within ``1/accuracy`` of the middle rank.
     """
     xs = [e.cast("double") for _, e in exprs]
-    flags = df.agg(*[F.max(_is_inf(x)).alias(f"inf_{i}") for i, x in enumerate(xs)])
+    flags = df.agg(*[F.coalesce(F.max(_is_inf(x)), F.lit(False)).alias(f"inf_{i}") for i, x in enumerate(xs)])
+    # One row of booleans: only columns holding an infinity need a median.
+    flag_row = flags.first()
+    flagged = [i for i in range(len(xs)) if flag_row[f"inf_{i}"]]
+    spark = df.sparkSession
+    flags = spark.createDataFrame([tuple(flag_row)], flags.schema)
+    nulls = [F.lit(None).cast("double").alias(f"med_{i}") for i in range(len(xs)) if i not in flagged]
+    if not flagged:
+        return flags.select("*", *nulls)
     if approx:
-        meds = df.agg(*[F.percentile_approx(_finite(x), 0.5, accuracy).alias(f"med_{i}") for i, x in enumerate(xs)])
-        return _one_row(flags, meds)
-    finite = df.select(*[_finite(x).alias(f"c{i}") for i, x in enumerate(xs)])
-    q = exact_quantiles(finite, [f"c{i}" for i in range(len(xs))], (0.5,))
-    meds = q.agg(*[F.max(F.when(F.col("column") == F.lit(f"c{i}"), F.col("value"))).alias(f"med_{i}")
-                   for i in range(len(xs))])
-    return _one_row(flags, meds)
+        meds = df.agg(*[F.percentile_approx(_finite(xs[i]), 0.5, accuracy).alias(f"med_{i}") for i in flagged])
+    else:
+        finite = df.select(*[_finite(xs[i]).alias(f"c{i}") for i in flagged])
+        q = exact_quantiles(finite, [f"c{i}" for i in flagged], (0.5,))
+        meds = q.agg(*[F.max(F.when(F.col("column") == F.lit(f"c{i}"), F.col("value"))).alias(f"med_{i}")
+                       for i in flagged])
+    return _one_row(flags, meds).select("*", *nulls)
 
 
 def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:

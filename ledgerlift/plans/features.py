@@ -308,6 +308,8 @@ def extended_rollup(
         *label_columns(),
         elapsed_days("first_transaction_date", "first_payment_ts").alias("_dfp"),
     )
+    # Audits, repairs and model studies read the rollup several times.
+    acc = stable(acc, "extended-rollup")
     kit_set = set(kit_column(k) for k in kits)
     exprs: list[tuple[str, Column]] = []
     for c in extended_columns(kits):
