@@ -332,3 +332,46 @@ def cap_infinite_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = acc.where(e["loan_completed"] == 1)
     stats = cleaning.cap_repair_values(done, x)
     return cleaning.apply_cap_repair(done, x, stats, keep=["account_id"])
+
+
+# ---------------------------------------------------------------------------
+# Feed monitoring
+# ---------------------------------------------------------------------------
+
+LATE_DAYS = 10
+
+
+def late_arrivals_by_day(spark: SparkSession, tables_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per calendar day of ingestion: rows received, rows that arrived at least
+    ``late_days`` floored days after their transaction, the distinct accounts
+    those late rows change (each must be recomputed by an incremental refresh),
+    and the largest delay in days. Rows without a transaction time count as
+    received but never as late."""
+    from ledgerlift.functions.expressions import elapsed_days
+
+    ledger = read_ledger(spark, tables_dir)
+    lag = elapsed_days("txn_ts", "ingested_at")
+    late = F.coalesce(lag >= F.lit(late_days), F.lit(False))
+    return (
+        ledger.select(F.to_date("ingested_at").alias("ingest_day"), "account_id", lag.alias("_lag"),
+                      late.alias("_late"))
+        .groupBy("ingest_day")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if("_late").alias("n_late"),
+            F.count_distinct(F.when(F.col("_late"), F.col("account_id"))).alias("n_late_accounts"),
+            F.max("_lag").alias("max_lag_days"),
+        )
+        .orderBy("ingest_day")
+    )
+
+
+LATE_ARRIVALS_BY_DAY_SQL = """
+WITH l AS (
+  SELECT CAST(ingested_at AS DATE) AS ingest_day, account_id,
+         CAST(floor(date_diff('microsecond', txn_ts, ingested_at) / 86400000000) AS BIGINT) AS lag
+  FROM ledger)
+SELECT ingest_day, count(*) AS n_rows, count_if(lag >= 10) AS n_late,
+       count(DISTINCT account_id) FILTER (WHERE lag >= 10) AS n_late_accounts, max(lag) AS max_lag_days
+FROM l GROUP BY ingest_day ORDER BY ingest_day
+"""

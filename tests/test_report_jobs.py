@@ -32,6 +32,7 @@ CASES = [
     ("rmse_by_run", H.rmse_by_run, H.RMSE_BY_RUN_SQL),
     ("r2_by_run", H.r2_by_run, H.R2_BY_RUN_SQL),
     ("split_train_test", H.split_train_test, H.SPLIT_TRAIN_TEST_SQL),
+    ("late_arrivals_by_day", R.late_arrivals_by_day, R.LATE_ARRIVALS_BY_DAY_SQL),
 ]
 
 
