@@ -371,7 +371,7 @@ WITH l AS (
   SELECT CAST(ingested_at AS DATE) AS ingest_day, account_id,
          CAST(floor(date_diff('microsecond', txn_ts, ingested_at) / 86400000000) AS BIGINT) AS lag
   FROM ledger)
-SELECT ingest_day, count(*) AS n_rows, count_if(lag >= 10) AS n_late,
+SELECT ingest_day, count(*) AS n_rows, count_if(coalesce(lag >= 10, false)) AS n_late,
        count(DISTINCT account_id) FILTER (WHERE lag >= 10) AS n_late_accounts, max(lag) AS max_lag_days
 FROM l GROUP BY ingest_day ORDER BY ingest_day
 """
