@@ -40,7 +40,7 @@ class ForestSettings:
     split thresholds (``max_bins``) and caps the depth at 30."""
 
     num_trees: int = 100
-    max_depth: int = 12
+    max_depth: int = 10
     max_bins: int = 64
     seed: int = SEED
     # Memory for split statistics per pass: more nodes are split per pass
