@@ -88,18 +88,17 @@ def write_features_csv(accounts: DataFrame, path: str) -> None:
 
 def write_predictions(predictions: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Write a prediction table as CSV (with header), JSON or Parquet, overwriting,
-    and return its row count, observed while writing (no second pass)."""
-    from pyspark.sql import Observation
-
-    obs = Observation("predictions")
-    observed = predictions.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    and return its row count, read back from the written output (for Parquet
+    only the file footers are read)."""
+    spark = predictions.sparkSession
+    writer = predictions.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)
-    elif fmt == "json":
+        return spark.read.option("header", True).csv(path).count()
+    if fmt == "json":
         writer.json(path)
-    elif fmt == "parquet":
+        return spark.read.json(path).count()
+    if fmt == "parquet":
         writer.parquet(path)
-    else:
-        raise ValueError(f"unknown format {fmt!r}")
-    return int(obs.get["rows"])
+        return spark.read.parquet(path).count()
+    raise ValueError(f"unknown format {fmt!r}")
