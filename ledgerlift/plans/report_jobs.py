@@ -375,3 +375,39 @@ SELECT ingest_day, count(*) AS n_rows, count_if(coalesce(lag >= 10, false)) AS n
        count(DISTINCT account_id) FILTER (WHERE lag >= 10) AS n_late_accounts, max(lag) AS max_lag_days
 FROM l GROUP BY ingest_day ORDER BY ingest_day
 """
+
+
+def portfolio_by_plan_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payoff and cancellation percentages per plan (first daily rate and first
+    duration of each account, time order), with account counts; accounts
+    missing either term are left out. Largest plans first."""
+    base = account_base(read_ledger(spark, tables_dir))
+    done = F.coalesce(F.col("final_status") == F.lit("Payoff"), F.lit(False)).cast("int")
+    gone = F.coalesce(F.col("final_status") == F.lit("Cancellation"), F.lit(False)).cast("int")
+    return (
+        base.where(F.col("plan_daily_rate").isNotNull() & F.col("plan_duration").isNotNull())
+        .groupBy("plan_daily_rate", "plan_duration")
+        .agg(
+            F.count(F.lit(1)).alias("n_accounts"),
+            (F.avg(done) * 100).alias("completion_pct"),
+            (F.avg(gone) * 100).alias("cancellation_pct"),
+        )
+        .orderBy(F.col("n_accounts").desc(), "plan_daily_rate", "plan_duration")
+    )
+
+
+PORTFOLIO_BY_PLAN_TERMS_SQL = """
+WITH a AS (
+  SELECT account_id,
+    first(plan_daily_rate ORDER BY txn_ts NULLS LAST, txn_seq)
+      FILTER (WHERE plan_daily_rate IS NOT NULL AND NOT isnan(plan_daily_rate)) AS plan_daily_rate,
+    first(plan_duration ORDER BY txn_ts NULLS LAST, txn_seq)
+      FILTER (WHERE plan_duration IS NOT NULL AND NOT isnan(plan_duration)) AS plan_duration,
+    last(txn_type ORDER BY txn_ts NULLS LAST, txn_seq) FILTER (WHERE txn_type IS NOT NULL) AS st
+  FROM ledger WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT plan_daily_rate, plan_duration, count(*) AS n_accounts,
+  avg(CASE WHEN st = 'Payoff' THEN 1 ELSE 0 END) * 100 AS completion_pct,
+  avg(CASE WHEN st = 'Cancellation' THEN 1 ELSE 0 END) * 100 AS cancellation_pct
+FROM a WHERE plan_daily_rate IS NOT NULL AND plan_duration IS NOT NULL
+GROUP BY plan_daily_rate, plan_duration ORDER BY n_accounts DESC
+"""

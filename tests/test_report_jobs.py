@@ -33,6 +33,7 @@ CASES = [
     ("r2_by_run", H.r2_by_run, H.R2_BY_RUN_SQL),
     ("split_train_test", H.split_train_test, H.SPLIT_TRAIN_TEST_SQL),
     ("late_arrivals_by_day", R.late_arrivals_by_day, R.LATE_ARRIVALS_BY_DAY_SQL),
+    ("portfolio_by_plan_terms", R.portfolio_by_plan_terms, R.PORTFOLIO_BY_PLAN_TERMS_SQL),
 ]
 
 
