@@ -1,46 +1,53 @@
-"""Session-level helpers: the shared checkpoint folder."""
+"""Session-level helpers: the shared working folder and stored intermediates."""
 
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder for intermediates and kept outputs, which every executor can reach.
 
-    Jobs that cut lineage or keep outputs between runs write below it. On a
-    cluster it must be set to a shared folder; a single-machine ``local``
-    session without one gets a fresh folder of its own.
+    ``spark.checkpoint.dir`` names it. A session without that setting uses a
+    folder in its SQL warehouse, which is shared as well.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        d = tempfile.mkdtemp(prefix="ledgerlift-checkpoints-")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(d)
-    return sc.getCheckpointDir() or d
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or os.path.join(warehouse, "_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder for a job's outputs."""
+    """A path below the shared working folder for a job's outputs."""
     return os.path.join(checkpoint_dir(spark), "ledgerlift", *parts)
 
 
 def stable(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+    """Write ``df`` once as Parquet below the shared working folder and read it back.
 
     Used where an intermediate is read more than once (so it is computed once,
     in one job) or must not be recomputed differently (global positions). The
     written table also survives the loss of the executors that computed it.
     """
-    import uuid
-
     spark = df.sparkSession
     path = work_path(spark, "intermediate", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete tables that ``stable`` wrote, once nothing will read them again."""
+    for df in stored:
+        path = _STORED.pop(df, None)
+        if path:
+            folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
