@@ -105,7 +105,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
             for start, end, data, bounds in text_slices(batch.column("document").field("text")):
                 tokens, x = token_features(data, bounds)
                 logits = x @ m.weights.T + m.intercepts
-                p = np.exp(logits - logits.max(axis=1, keepdims=True))
+                p = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
                 p /= p.sum(axis=1, keepdims=True)
                 yield pa.RecordBatch.from_arrays([batch.column("document").slice(start, end - start), pa.array(tokens, pa.int64()),
                                                   pa.array(list(p), pa.list_(pa.float64()))], names=["document", "tokens", "posteriors"])
