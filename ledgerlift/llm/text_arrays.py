@@ -26,7 +26,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 class _Powers:
@@ -45,12 +45,12 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_POWERS = _Powers()
+POWERS = _Powers()
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes of ``values[start:end]``, from one array of prefix hashes."""
-    up, down = _POWERS.to(len(values) + 1)
+    up, down = POWERS.to(len(values) + 1)
     prefix = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], dtype=np.uint64, out=prefix[1:])
     return mixed((prefix[ends] - prefix[starts]) * down[starts])
@@ -58,7 +58,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of byte ranges; equal bytes give equal hashes in every batch."""
-    return range_hashes(_BYTE_VALUES[data], starts, ends)
+    return range_hashes(BYTE_VALUES[data], starts, ends)
 
 
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
