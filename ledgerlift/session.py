@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 from weakref import WeakKeyDictionary
@@ -51,3 +52,14 @@ def discard(*stored: DataFrame) -> None:
         if path:
             folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished steps hold.
+
+    Spark deletes shuffle files when the driver's garbage collector finds that
+    no plan needs them. Asking for a collection between large steps keeps the
+    files of one step at a time.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
