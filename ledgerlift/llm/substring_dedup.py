@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.text_arrays import SPACE_BYTES, byte_hashes, covered, find_words, range_hashes, runs
 from ledgerlift.llm.text_blocks import NO_ID, Block, Replies, ask, find_phrases, for_each_block, in_one, n_buckets, text_blocks
-from ledgerlift.session import release_shuffles
 
 WINDOW_WORDS = 35
 _ANCHOR_WORDS = 12
@@ -86,10 +85,8 @@ def remove_repeated_text(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFra
             out.append((None if doc_id == NO_ID else doc_id, int(b - a), s.tolist(), e.tolist(), text.decode()))
         return pa.table(list(map(list, zip(*out))), schema=_RESULT_SCHEMA)
 
-    replies = ask(blocks, None, buckets, "anchors", anchors)
-    release_shuffles(docs.sparkSession)
-    replies = ask(blocks, replies, buckets, "windows", windows)
-    release_shuffles(docs.sparkSession)
+    replies = ask(blocks, None, buckets, {"anchors": anchors})
+    replies = ask(blocks, replies, buckets, {"windows": windows})
     return for_each_block(blocks, replies, buckets, parsed, _RESULT)
 
 

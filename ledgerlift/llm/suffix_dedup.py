@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.text_arrays import BYTE_VALUES, POWERS, covered, range_hashes, runs
 from ledgerlift.llm.text_blocks import NO_ID, Block, Phrases, Replies, ask, find_phrases, for_each_block, in_one, n_buckets, text_blocks
-from ledgerlift.session import release_shuffles
 
 WINDOW_BYTES = 50
 _ANCHOR_BYTES = 24
@@ -170,10 +169,9 @@ def remove_earlier_text(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFram
             out.append((None if doc_id == NO_ID else doc_id, b - a, s.tolist(), e.tolist(), block.data[a:b][~gone[a:b]].tobytes()))
         return pa.table(list(map(list, zip(*out))), schema=_RESULT_SCHEMA)
 
-    replies = None
-    for question, send, first_of_all in (("anchors", anchors, False), ("phrases", phrases, True), ("variants", variants, False), ("windows", windows, True)):
-        replies = ask(blocks, replies, buckets, question, send, first_of_all)
-        release_shuffles(docs.sparkSession)
+    replies = ask(blocks, None, buckets, {"anchors": anchors})
+    replies = ask(blocks, replies, buckets, {"phrases": phrases, "variants": variants}, firsts=("phrases",))
+    replies = ask(blocks, replies, buckets, {"windows": windows}, firsts=("windows",))
     return for_each_block(blocks, replies, buckets, cleaned, _RESULT)
 
 

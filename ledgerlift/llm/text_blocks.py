@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.text_arrays import range_hashes, text_slices
-from ledgerlift.session import stable
+from ledgerlift.session import release_shuffles, stable
 
 BLOCK_BYTES = 2 << 20
 #: Text for each bucket of hashes; with it the number of buckets grows with the corpus.
@@ -32,7 +32,7 @@ BUCKET_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _BLOCK = "block long, n_bytes long, ids binary, bounds binary, data binary"
-_SENT = "bucket int, block long, keys binary, low binary, high binary"
+_SENT = "question string, bucket int, block long, keys binary, low binary, high binary"
 _REPLY = "question string, block long, bucket int, reply binary"
 
 
@@ -68,7 +68,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             ids = batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             for first, end, data, bounds in text_slices(batch.column("text"), BLOCK_BYTES):
                 yield pa.RecordBatch.from_pydict({"block": [number], "n_bytes": [len(data)], "ids": [_packed(ids[first:end])],
-                                                  "bounds": [_packed(bounds)], "data": [_packed(data)]})
+                                                  "bounds": [_packed(bounds)], "data": [zstandard.compress(data.tobytes(), 5)]})
                 number += 1
 
     return stable(docs.select("doc_id", "text").mapInArrow(rows, _BLOCK), "text-blocks")
@@ -94,42 +94,49 @@ class Replies:
         return found[place]
 
 
-def ask(blocks: DataFrame, replies: DataFrame | None, buckets: int, question: str, send: Callable, first_of_all: bool = False) -> DataFrame:
+def ask(blocks: DataFrame, replies: DataFrame | None, buckets: int, questions: dict[str, Callable], firsts: tuple[str, ...] = ()) -> DataFrame:
     """Ask about hashes of every block, and return the stored replies beside the earlier ones.
 
-    ``send(block, replies)`` gives hashes, each with a low and a high value. The
-    reply about a hash is whether its lowest and highest value differ (0 or 1),
-    or its lowest value if ``first_of_all``.
+    Each question is a function of a block and its replies so far, which gives
+    hashes, each with a low and a high value. The reply about a hash is whether
+    its lowest and highest value differ (0 or 1), or its lowest value for the
+    questions in ``firsts``.
     """
 
     def sent(block: Block, known: Replies) -> pa.Table:
-        keys, low, high = send(block, known)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-        low, high = (f.reduceat(x[order], starts) if len(starts) else x for f, x in ((np.minimum, low), (np.maximum, high)))
-        keys = keys[starts]
-        bucket = (keys % np.uint64(buckets)).astype(np.int64)
-        own = [(int(b), block.number, *(_packed(x[bucket == b]) for x in (keys, low, high))) for b in np.unique(bucket)]
-        return pa.table(list(map(list, zip(*own))) if own else [[]] * 5, schema=_SENT_SCHEMA)
+        rows = []
+        for question, send in questions.items():
+            keys, low, high = send(block, known)
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+            low, high = (f.reduceat(x[order], starts) if len(starts) else x for f, x in ((np.minimum, low), (np.maximum, high)))
+            keys = keys[starts]
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            high = low if question in firsts else high
+            rows += [(question, int(b), block.number, *(_packed(x[bucket == b]) for x in (keys, low, high - low))) for b in np.unique(bucket)]
+        return pa.table(list(map(list, zip(*rows))) if rows else [[]] * 6, schema=_SENT_SCHEMA)
 
     def resolved(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
+        question = rows[0]["question"]
         keys = [_unpacked(r["keys"], np.uint64) for r in rows]
+        lows = [_unpacked(r["low"]) for r in rows]
         own, place = np.unique(np.concatenate(keys), return_inverse=True)
-        low, high = np.full(len(own), NO_ID), np.full(len(own), -NO_ID)
-        np.minimum.at(low, place, np.concatenate([_unpacked(r["low"]) for r in rows]))
-        if not first_of_all:
-            np.maximum.at(high, place, np.concatenate([_unpacked(r["high"]) for r in rows]))
-        reply = np.split((low if first_of_all else (low < high).astype(np.int64))[place], np.cumsum([len(k) for k in keys])[:-1])
+        low, high = np.full(len(own), NO_ID), np.full(len(own), -NO_ID - 1)
+        np.minimum.at(low, place, np.concatenate(lows))
+        if question not in firsts:
+            np.maximum.at(high, place, np.concatenate([x + _unpacked(r["high"]) for x, r in zip(lows, rows)]))
+        reply = np.split((low if question in firsts else (low < high).astype(np.int64))[place], np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"question": [question] * len(rows), "block": [r["block"] for r in rows], "bucket": pa.array([r["bucket"] for r in rows], pa.int32()),
                          "reply": [_packed(x) for x in reply]})
 
-    new = stable(for_each_block(blocks, replies, buckets, sent, _SENT).groupBy("bucket").applyInArrow(resolved, _REPLY), "replies")
+    new = stable(for_each_block(blocks, replies, buckets, sent, _SENT).groupBy("question", "bucket").applyInArrow(resolved, _REPLY), "replies")
+    release_shuffles(blocks.sparkSession)
     return new if replies is None else replies.unionAll(new)
 
 
-_SENT_SCHEMA = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("low", pa.binary()), ("high", pa.binary())])
+_SENT_SCHEMA = pa.schema([("question", pa.string()), ("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("low", pa.binary()), ("high", pa.binary())])
 
 
 def for_each_block(blocks: DataFrame, replies: DataFrame | None, buckets: int, use: Callable[[Block, Replies], pa.Table], schema: str) -> DataFrame:
