@@ -202,11 +202,17 @@ def repeat_by_rate(mixed: DataFrame) -> DataFrame:
     return mixed.where(times > 0).select("document", F.explode(F.array_repeat(F.lit(0), times))).select("document.*")
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with labels, as ``text`` and ``domain``: ``toxic``, else ``poor`` or ``good``."""
+def labelled_domains(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> DataFrame:
+    """Documents with labels, as ``text`` and ``domain``: ``toxic``, else ``poor`` or ``good``.
+
+    About ``fit_docs`` of the labels are taken, chosen by a hash of the id. That
+    bounds their broadcast, so the texts are not shuffled to find them.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
     own = labels.select("doc_id", domain.alias("domain")).where("domain is not null")
-    return docs.select("doc_id", "text").join(own, "doc_id").select("doc_id", "text", "domain")
+    share = min(1.0, fit_docs / max(1, own.count()))
+    own = own.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.select("doc_id", "text").join(F.broadcast(own), "doc_id").select("doc_id", "text", "domain")
 
 
 def document_rates(spark, tables_dir: str) -> DataFrame:
