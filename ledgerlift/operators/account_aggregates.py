@@ -213,33 +213,27 @@ def transaction_type_counts(ledger: DataFrame, types: list[str] | None = None) -
     """Rows per (account, transaction type), zero for pairs without rows.
 
     The type vocabulary is every distinct non-null type of the ledger unless
-    given. One partial-aggregating ``groupBy`` counts every type per account
-    (one conditional count per type), and an ``explode`` turns the counts
-    into rows, so the zero pairs need no join.
+    given. Rows are counted per account and type, each account's counts become
+    one map, and every type is looked up in it, so the zero pairs need no join.
     """
     rows = keyed_rows(ledger)
     if types is None:
         types = distinct_values(rows.where(F.col("txn_type").isNotNull()), "txn_type")
-    counts = rows.groupBy("account_id").agg(
-        *[F.count_if(F.col("txn_type") == F.lit(t)).alias(f"_n{i}") for i, t in enumerate(types)]
+    counted = rows.groupBy("account_id", "txn_type").agg(F.count("*").alias("n"))
+    own = F.collect_list(F.when(F.col("txn_type").isNotNull(), F.struct("txn_type", "n")))
+    by_type = counted.groupBy("account_id").agg(F.map_from_entries(own).alias("_by_type"))
+    vocabulary = F.array(*map(F.lit, types)).cast("array<string>")
+    return by_type.select("account_id", "_by_type", F.explode(vocabulary).alias("txn_type")).select(
+        "account_id", "txn_type", F.coalesce(F.try_element_at("_by_type", F.col("txn_type")), F.lit(0)).cast("bigint").alias("n")
     )
-    items = [F.struct(F.lit(t).alias("txn_type"), F.col(f"_n{i}").alias("n")) for i, t in enumerate(types)]
-    vocab = F.array(*items) if items else F.array().cast("array<struct<txn_type:string,n:bigint>>")
-    return counts.select("account_id", F.explode(vocab).alias("_r")).select(
-        "account_id", "_r.txn_type", F.col("_r.n").cast("bigint").alias("n")
-    )
-
 
-MAX_VOCABULARY = 10_000
 
+def named_type_counts(ledger: DataFrame) -> DataFrame:
+    """Per account, one count column for each named transaction type."""
+    counts = [F.count_if(F.col("txn_type") == t).cast("bigint").alias(type_column(t)) for t in sorted(NAMED_TYPES)]
+    return keyed_rows(ledger).groupBy("account_id").agg(*counts)
 
-def distinct_values(df: DataFrame, column: str, limit: int = MAX_VOCABULARY) -> list:
-    """Sorted distinct values of a low-cardinality column, collected to the driver.
 
-    Raises if there are more than ``limit`` values, since the caller is about
-    to turn each one into a column or a literal.
-    """
-    vals = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
-    if len(vals) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; pass the vocabulary explicitly")
-    return sorted(vals, key=lambda v: (v is None, v))
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Sorted distinct values of a column, for callers that make each one a column or an output row per account."""
+    return sorted((r[0] for r in df.select(column).distinct().collect()), key=lambda v: (v is None, v))

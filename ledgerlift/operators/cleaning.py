@@ -61,19 +61,21 @@ def infinity_counts(df: DataFrame, exprs: Exprs) -> DataFrame:
     return row.select(F.explode(F.array(*items)).alias("_r")).select("_r.*").where(F.col("n_inf") > 0)
 
 
-def median_repair_values(df: DataFrame, exprs: Exprs, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+def median_repair_values(df: DataFrame, exprs: Exprs, approx: bool = False, accuracy: int = 10_000,
+                         every: bool = False) -> DataFrame:
     """One row of repair statistics: for each column, whether it holds an
     infinity (``inf_<i>``) and the median of its finite values (``med_<i>``).
 
     The exact median sorts the finite values across the cluster; the
     approximate one is a mergeable sketch whose answer is a value of the
-    column within ``1/accuracy`` of the middle rank.
+    column within ``1/accuracy`` of the middle rank. Columns without an infinity
+    get a median only if ``every`` is set, for use on rows not seen here.
     """
     xs = [e.cast("double") for _, e in exprs]
     flags = df.agg(*[F.coalesce(F.max(_is_inf(x)), F.lit(False)).alias(f"inf_{i}") for i, x in enumerate(xs)])
     # One row of booleans: only columns holding an infinity need a median.
     flag_row = flags.first()
-    flagged = [i for i in range(len(xs)) if flag_row[f"inf_{i}"]]
+    flagged = [i for i in range(len(xs)) if every or flag_row[f"inf_{i}"]]
     spark = df.sparkSession
     flags = spark.createDataFrame([tuple(flag_row)], flags.schema)
     nulls = [F.lit(None).cast("double").alias(f"med_{i}") for i in range(len(xs)) if i not in flagged]
@@ -99,7 +101,7 @@ def apply_median_repair(df: DataFrame, exprs: Exprs, stats: DataFrame, keep: lis
     """Replace infinities and missing values by the median in flagged columns.
 
     ``stats`` is :func:`median_repair_values` (possibly of other rows, such as
-    the training split). Unflagged columns, NULLs included, are unchanged.
+    the training split). In unflagged columns only infinities change.
     """
     keep = keep or []
     joined = df.join(F.broadcast(stats.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k"))
@@ -107,7 +109,7 @@ def apply_median_repair(df: DataFrame, exprs: Exprs, stats: DataFrame, keep: lis
     for i, (n, e) in enumerate(exprs):
         x = e.cast("double")
         bad = _is_inf(x) | x.isNull() | F.isnan(x)
-        cols.append(F.when(F.col(f"inf_{i}") & bad, F.col(f"med_{i}")).otherwise(x).alias(n))
+        cols.append(F.when(F.col(f"inf_{i}") & bad | _is_inf(x), F.col(f"med_{i}")).otherwise(x).alias(n))
     return joined.select(*cols)
 
 
@@ -130,7 +132,7 @@ def cap_repair_values(df: DataFrame, exprs: Exprs) -> DataFrame:
 def apply_cap_repair(df: DataFrame, exprs: Exprs, stats: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """+inf becomes 1.5 x the finite max; -inf becomes 1.5 x the finite min if
     that is negative, else -1. A column without non-infinite cells maps every
-    infinity to 0. Only infinite cells of flagged columns change."""
+    infinity to 0. Only infinite cells change."""
     keep = keep or []
     joined = df.join(F.broadcast(stats.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k"))
     cols = [F.col(k) for k in keep]
@@ -140,5 +142,5 @@ def apply_cap_repair(df: DataFrame, exprs: Exprs, stats: DataFrame, keep: list[s
         pos = F.when(nf == 0, F.lit(0.0)).otherwise(hi * F.lit(1.5))
         neg = F.when(nf == 0, F.lit(0.0)).when(lo < 0, lo * F.lit(1.5)).otherwise(F.lit(-1.0))
         fixed = F.when(x == F.lit(INF), pos).when(x == F.lit(-INF), neg).otherwise(x)
-        cols.append(F.when(F.col(f"inf_{i}"), fixed).otherwise(x).alias(n))
+        cols.append(fixed.alias(n))
     return joined.select(*cols)

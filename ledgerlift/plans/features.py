@@ -13,6 +13,9 @@ whose sides are both already partitioned by account. No Python UDF runs.
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -233,9 +236,14 @@ EXTENDED_ZERO_FILL = (
 )
 
 
-def kit_column(kit: str) -> str:
-    """Name of the indicator column of one kit value."""
-    return "kit_" + kit
+def kit_columns(kits: list[str]) -> dict[str, str]:
+    """Names of the kits' indicator columns, unique in any letter case.
+
+    A kit that differs from another only in case gets a suffix made from its exact text.
+    """
+    spellings = Counter(kit.lower() for kit in [*kits, "type"])
+    suffix = lambda kit: f"_{zlib.crc32(kit.encode()):08x}" if spellings[kit.lower()] > 1 else ""
+    return {kit: f"kit_{kit}{suffix(kit)}" for kit in kits}
 
 
 def account_kits(base: DataFrame) -> list[str]:
@@ -280,7 +288,7 @@ def extended_columns(kits: list[str]) -> list[str]:
         "loan_cancelled",
         "has_redemptions",
         "has_incentives",
-        *[kit_column(k) for k in kits],
+        *kit_columns(kits).values(),
     ]
 
 
@@ -310,7 +318,8 @@ def extended_rollup(
     )
     # Audits, repairs and model studies read the rollup several times.
     acc = stable(acc, "extended-rollup")
-    kit_set = set(kit_column(k) for k in kits)
+    names = kit_columns(kits)
+    kit_set = set(names.values())
     exprs: list[tuple[str, Column]] = []
     for c in extended_columns(kits):
         src = F.col("_u_" + c) if c in RATIO_COLUMNS else None
@@ -327,7 +336,7 @@ def extended_rollup(
         else:
             e = F.col(c)
         exprs.append((c, e))
-    exprs += [(kit_column(k), F.coalesce(F.col("kit_type") == F.lit(k), F.lit(False)).cast("int")) for k in kits]
+    exprs += [(names[k], F.coalesce(F.col("kit_type") == F.lit(k), F.lit(False)).cast("int")) for k in kits]
     return acc, exprs
 
 

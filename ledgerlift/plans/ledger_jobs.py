@@ -241,6 +241,20 @@ FROM ledger WHERE account_id IS NOT NULL GROUP BY account_id
 """
 
 
+def transaction_type_counts_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, how many transactions of each named type it has, in one column each."""
+    return agg.named_type_counts(read_ledger(spark, tables_dir))
+
+
+TRANSACTION_TYPE_COUNTS_WIDE_SQL = """
+SELECT account_id,
+  count(*) FILTER (WHERE txn_type = 'Cancellation') AS n_cancellation, count(*) FILTER (WHERE txn_type = 'Incentive') AS n_incentive,
+  count(*) FILTER (WHERE txn_type = 'Payment') AS n_payment, count(*) FILTER (WHERE txn_type = 'Payoff') AS n_payoff,
+  count(*) FILTER (WHERE txn_type = 'Redemption') AS n_redemption
+FROM ledger WHERE account_id IS NOT NULL GROUP BY account_id
+"""
+
+
 def one_hot_kit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form kit indicators: per account and kit value, 1 if it is the account's kit."""
     ledger = read_ledger(spark, tables_dir)

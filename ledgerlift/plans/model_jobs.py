@@ -25,7 +25,10 @@ TOP_K = 15
 
 
 def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "models", hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12])
+    """Where the models of a ledger are kept; other rows at the same path give another folder."""
+    ledger = read_ledger(spark, tables_dir)
+    content = ledger.agg(F.count("*"), F.sum(F.xxhash64(*ledger.columns) % (1 << 40))).first()
+    return work_path(spark, "models", hashlib.sha1(f"{tables_dir} {tuple(content)}".encode()).hexdigest()[:12])
 
 
 def _accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +185,7 @@ def _extended_split(spark: SparkSession, tables_dir: str):
 def _median_prepared(table: DataFrame, cols: list[str]) -> DataFrame:
     """Median repair with statistics of training rows; remaining NULLs become 0."""
     exprs = [(c, F.col(c)) for c in cols]
-    stats = cleaning.median_repair_values(table.where(~F.col("is_test")), exprs)
+    stats = cleaning.median_repair_values(table.where(~F.col("is_test")), exprs, every=True)
     keep = ["account_id", "loan_completed", "time_to_payoff", "is_test"]
     return cleaning.apply_median_repair(table, exprs, stats, keep=keep).fillna(0.0, subset=cols)
 

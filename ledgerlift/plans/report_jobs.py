@@ -14,6 +14,7 @@ from ledgerlift.operators import account_aggregates as agg
 from ledgerlift.operators import cleaning, profiling
 from ledgerlift.operators.account_aggregates import account_base
 from ledgerlift.plans import features as feat
+from ledgerlift.session import stable
 from ledgerlift.sources.tables import read_ledger
 
 LEDGER_NUMERIC = (
@@ -282,6 +283,11 @@ def behaviour_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def build_extended_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exploratory account table, stored and read back."""
+    return stable(feat.build_extended_features(read_ledger(spark, tables_dir)), "extended-features")
+
+
 def account_table_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per column of the extended account table after its fills."""
     acc, exprs = feat.extended_rollup(read_ledger(spark, tables_dir))

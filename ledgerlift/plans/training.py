@@ -184,7 +184,7 @@ def fit_forest(split: DataFrame, kind: str, label: Column, settings: ForestSetti
     train = split.where(~F.col("is_test"))
     if kind == CLASSIFIER:
         repair, prefix = "median", "c_"
-        stats = cleaning.median_repair_values(train, [(p, e) for p, (_, e) in zip(_prefixed(exprs, prefix), exprs)])
+        stats = cleaning.median_repair_values(train, [(p, e) for p, (_, e) in zip(_prefixed(exprs, prefix), exprs)], every=True)
     else:
         repair, prefix = "cap", "r_"
         stats = cleaning.cap_repair_values(train, [(p, e) for p, (_, e) in zip(_prefixed(exprs, prefix), exprs)])

@@ -40,7 +40,7 @@ def parse_timestamp(c: Column) -> Column:
     def num(i: int) -> Column:
         return F.when(part(i) != "", part(i).cast("int")).otherwise(F.lit(0))
 
-    fits = c.rlike(DATE_PATTERN)
+    fits = c.rlike(DATE_PATTERN) & (num(6) < 60)
     ts = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), num(6).cast("decimal(8,6)"))
     return F.when(fits, ts)
 
@@ -64,7 +64,7 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed ledger CSV (or folder of them) as a typed ledger.
 
     Raises :class:`LedgerValidationError` naming every missing required
-    header. ``txn_seq`` follows the file order: file path, then position.
+    header, or some of the rows whose date is invalid. ``txn_seq`` follows the file order: file path, then position.
     """
     raw = spark.read.csv(path, header=True, escape='"', multiLine=False, mode="FAILFAST")
     missing = missing_headers(raw.columns)
@@ -78,6 +78,9 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     ranked = with_position(raw.select("*", order.alias("_ord")), [F.col("_ord")], "_pos")
     typed = typed_ledger(ranked, seq=F.col("_pos"))
     text_ts = missing_to_null(F.col("txn_ts"))
+    wrong = typed.where(text_ts.isNotNull() & parse_timestamp(text_ts).isNull()).select("txn_seq", "txn_ts").limit(5).collect()
+    if wrong:
+        raise LedgerValidationError("invalid dates: " + ", ".join(f"row {seq}: {text!r}" for seq, text in wrong))
     return typed.withColumn("txn_ts", parse_timestamp(text_ts))
 
 
