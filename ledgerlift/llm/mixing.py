@@ -115,59 +115,80 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return packed.mapInArrow(rows, T.StructType([*packed.schema.fields, *added]))
 
 
-def rates_after(posteriors: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
-    """The documents' rates after gradient steps, each followed by a projection to ``least`` or more.
+@dataclass
+class Step:
+    """A gradient step, and how far to go on in the direction of the last change afterwards."""
+
+    direction: np.ndarray
+    momentum: float
+
+
+def rates_after(posteriors: np.ndarray, steps: list[Step], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The documents' rates after the steps, each projected to ``least`` or more, and where the next step starts.
 
     A document's rate depends on its posteriors and the steps alone, so the
     rates are never stored between passes.
     """
-    rates = np.ones(len(posteriors))
+    rates = ahead = np.ones(len(posteriors))
     for step in steps:
-        rates = np.maximum(least, rates - posteriors @ step)
-    return rates
+        moved = np.maximum(least, ahead - posteriors @ step.direction)
+        rates, ahead = moved, moved + step.momentum * (moved - rates)
+    return rates, ahead
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, passes: int = 60, tolerance: float = 1e-4) -> list[np.ndarray]:
-    """Projected-gradient steps to rates whose expected tokens by domain come closest to ``targets``.
+def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, passes: int = 60, tolerance: float = 1e-4) -> list[Step]:
+    """Accelerated projected-gradient steps to rates whose expected tokens by domain come closest to ``targets``.
 
     ``members`` holds ``tokens`` and ``posteriors``. Each pass over it returns
-    one sum for each domain. Errors are weighed by the inverse of the domains'
+    a few sums for each domain. Errors are weighed by the inverse of the domains'
     joint token matrix, under which a step of full length always converges.
+    The fit ends when every domain is within ``tolerance`` of all tokens, or,
+    for targets out of reach, when a pass removes less than a tenth of the squared
+    error and less than a thousandth of what it was at first.
     """
     width = len(targets)
 
-    def sums(steps: list[np.ndarray], joint: bool) -> np.ndarray:
+    def sums(weigh, n_rows: int) -> np.ndarray:
+        """Sum over all documents of tokens times posteriors times each column that ``weigh`` gives."""
+
         def rows(batches):
-            total = np.zeros((width, width)) if joint else np.zeros(width)
+            total = np.zeros((n_rows, width))
             for batch in batches:
                 p, tokens = _matrix(batch.column("posteriors"), width), batch.column("tokens").to_numpy()
-                total += (p * tokens[:, None]).T @ p if joint else (rates_after(p, steps, least) * tokens) @ p
+                total += (weigh(p) * tokens[:, None]).T @ p
             yield pa.RecordBatch.from_pydict({"k": np.arange(total.size), "v": total.reshape(-1)})
 
         found = dict(map(tuple, members.select("tokens", "posteriors").mapInArrow(rows, "k long, v double").groupBy("k").sum("v").collect()))
-        return np.array([found.get(k, 0.0) for k in range(width * width if joint else width)])
+        return np.array([found.get(k, 0.0) for k in range(n_rows * width)]).reshape(n_rows, width)
 
-    inverse = np.linalg.pinv(sums([], True).reshape(width, width))
-    steps: list[np.ndarray] = []
+    inverse = np.linalg.pinv(sums(lambda p: p, width))
+    steps: list[Step] = []
+    first, last = 0.0, np.inf
+    run = 0  # steps since the momentum was last reset
     for _ in range(passes):
-        step = inverse @ (sums(steps, False) - targets)
-        if np.abs(step).max(initial=0) < tolerance:
+        gap, gap_ahead = sums(lambda p: np.stack(rates_after(p, steps, least), axis=1), 2) - targets
+        error = gap @ inverse @ gap
+        first = first if steps else error
+        if np.abs(gap).max(initial=0) <= tolerance * targets.sum() or 0 <= last - error < min(1e-3 * first, 0.1 * last):
             break
-        steps.append(step)
+        run = 0 if error > last else run
+        last = error
+        steps.append(Step(inverse @ gap_ahead, run / (run + 3)))
+        run += 1
     return steps
 
 
-def with_rates(members: DataFrame, steps: list[np.ndarray], least: float = 0.0) -> DataFrame:
+def with_rates(members: DataFrame, steps: list[Step], least: float = 0.0) -> DataFrame:
     """Add ``rate`` to the output of ``domain_posteriors``."""
 
     def rows(batches):
         for batch in batches:
             p = batch.column("posteriors")
-            rates = rates_after(_matrix(p, len(p[0])), steps, least) if len(p) else np.zeros(0)
+            rates = rates_after(_matrix(p, len(p[0])), steps, least)[0] if len(p) else np.zeros(0)
             yield batch.append_column("rate", pa.array(rates))
 
     return members.mapInArrow(rows, T.StructType([*members.schema.fields, T.StructField("rate", T.DoubleType())]))
