@@ -67,11 +67,11 @@ def remove_repeated_text(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFra
 
     def anchors(block: Block, known: Replies):
         own = _Parse(block, window).phrases
-        return in_one(block, own.anchor, own.start)
+        return {"anchors": in_one(block, own.anchor, own.start)}
 
     def windows(block: Block, known: Replies):
         places, hashes = _Parse(block, window).candidates(known)
-        return in_one(block, hashes, places)
+        return {"windows": in_one(block, hashes, places)}
 
     def parsed(block: Block, known: Replies) -> pa.Table:
         own = _Parse(block, window)
@@ -85,8 +85,8 @@ def remove_repeated_text(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFra
             out.append((None if doc_id == NO_ID else doc_id, int(b - a), s.tolist(), e.tolist(), text.decode()))
         return pa.table(list(map(list, zip(*out))), schema=_RESULT_SCHEMA)
 
-    replies = ask(blocks, None, buckets, {"anchors": anchors})
-    replies = ask(blocks, replies, buckets, {"windows": windows})
+    replies = ask(blocks, None, buckets, anchors)
+    replies = ask(blocks, replies, buckets, windows)
     return for_each_block(blocks, replies, buckets, parsed, _RESULT)
 
 

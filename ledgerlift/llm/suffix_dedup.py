@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.text_arrays import BYTE_VALUES, POWERS, covered, range_hashes, runs
+from ledgerlift.llm.text_arrays import BYTE_VALUES, Ranges, covered, runs
 from ledgerlift.llm.text_blocks import NO_ID, Block, Phrases, Replies, ask, find_phrases, for_each_block, in_one, n_buckets, text_blocks
 
 WINDOW_BYTES = 50
@@ -33,16 +33,16 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, length: int) -> None:
         self.data, self.length = data, length
-        up, self.down = POWERS.to(len(data) + 1)
-        self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[:-1], dtype=np.uint64, out=self.prefix[1:])
+        ranges = Ranges(BYTE_VALUES[data])
+        self.prefix, self.down = ranges.prefix, ranges.down
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The lengths of the common extensions of suffixes ``a`` and ``b``, pair by pair."""
         low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length)
+        before_a, before_b, down_a, down_b = self.prefix[a], self.prefix[b], self.down[a], self.down[b]
         while (open_ := low < high).any():
             half = (low + high + 1) // 2
-            same = (self.prefix[a + half] - self.prefix[a]) * self.down[a] == (self.prefix[b + half] - self.prefix[b]) * self.down[b]
+            same = (self.prefix[a + half] - before_a) * down_a == (self.prefix[b + half] - before_b) * down_b
             low, high = np.where(open_ & same, half, low), np.where(open_ & ~same, half - 1, high)
         return low
 
@@ -96,13 +96,14 @@ class _Windows:
 
     def __init__(self, block: Block, window: int) -> None:
         self.block, self.window = block, window
-        self.values = BYTE_VALUES[block.data]
-        self.phrases = find_phrases(self.values, block.bounds, window, min(window, _ANCHOR_BYTES))
+        values = BYTE_VALUES[block.data]
+        self.ranges = Ranges(values)
+        self.phrases = find_phrases(values, block.bounds, window, min(window, _ANCHOR_BYTES))
 
     def shared(self, known: Replies) -> tuple[Phrases, np.ndarray, np.ndarray]:
         """Phrases whose anchor other documents have too, with their hashes and ids."""
         own = self.phrases.only(known.about("anchors", self.phrases.anchor) > 0)
-        return own, range_hashes(self.values, own.start, own.start + own.windows + self.window - 1), self.block.ids[own.row]
+        return own, self.ranges.hashes(own.start, own.start + own.windows + self.window - 1), self.block.ids[own.row]
 
     def undecided(self, known: Replies) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Windows of phrases that no earlier document has whole, but whose anchor stands in other phrases.
@@ -113,7 +114,7 @@ class _Windows:
         keep = (known.about("phrases", hashes) == ids) & (known.about("variants", own.anchor) > 0)
         own, ids = own.only(keep), ids[keep]
         places, phrase = own.window_starts()
-        return places, range_hashes(self.values, places, places + self.window), ids[phrase], own.anchor[phrase]
+        return places, self.ranges.hashes(places, places + self.window), ids[phrase], own.anchor[phrase]
 
     def removed(self, known: Replies) -> np.ndarray:
         """Which bytes lie in a window that also starts in a document with a smaller id."""
@@ -143,15 +144,11 @@ def remove_earlier_text(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFram
 
     def anchors(block: Block, known: Replies):
         own = _Windows(block, window).phrases
-        return in_one(block, own.anchor, block.ids[own.row])
+        return {"anchors": in_one(block, own.anchor, block.ids[own.row])}
 
     def phrases(block: Block, known: Replies):
-        _, hashes, ids = _Windows(block, window).shared(known)
-        return hashes, ids, ids
-
-    def variants(block: Block, known: Replies):
-        own, hashes, _ = _Windows(block, window).shared(known)
-        return own.anchor, hashes.view(np.int64), hashes.view(np.int64)
+        own, hashes, ids = _Windows(block, window).shared(known)
+        return {"phrases": (hashes, ids, ids), "variants": (own.anchor, hashes.view(np.int64), hashes.view(np.int64))}
 
     def windows(block: Block, known: Replies):
         places, hashes, ids, anchor = _Windows(block, window).undecided(known)
@@ -160,7 +157,7 @@ def remove_earlier_text(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFram
         first = np.flatnonzero(np.diff(run, prepend=-1))
         order = by_anchor[order]
         least = np.minimum.reduceat(ids[order], first) if len(first) else ids
-        return hashes[order[first]], least, least
+        return {"windows": (hashes[order[first]], least, least)}
 
     def cleaned(block: Block, known: Replies) -> pa.Table:
         gone, out = _Windows(block, window).removed(known), []
@@ -169,9 +166,9 @@ def remove_earlier_text(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFram
             out.append((None if doc_id == NO_ID else doc_id, b - a, s.tolist(), e.tolist(), block.data[a:b][~gone[a:b]].tobytes()))
         return pa.table(list(map(list, zip(*out))), schema=_RESULT_SCHEMA)
 
-    replies = ask(blocks, None, buckets, {"anchors": anchors})
-    replies = ask(blocks, replies, buckets, {"phrases": phrases, "variants": variants}, firsts=("phrases",))
-    replies = ask(blocks, replies, buckets, {"windows": windows}, firsts=("windows",))
+    replies = ask(blocks, None, buckets, anchors)
+    replies = ask(blocks, replies, buckets, phrases, firsts=("phrases",))
+    replies = ask(blocks, replies, buckets, windows, firsts=("windows",))
     return for_each_block(blocks, replies, buckets, cleaned, _RESULT)
 
 

@@ -48,12 +48,26 @@ class _Powers:
 POWERS = _Powers()
 
 
+class Ranges:
+    """Polynomial hashes of any ranges of ``values``, from one array of prefix hashes."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        up, self.down = POWERS.to(len(values) + 1)
+        self.prefix = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:-1], dtype=np.uint64, out=self.prefix[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.prefix[ends] - self.prefix[starts]) * self.down[starts])
+
+    def sliding(self, length: int) -> np.ndarray:
+        """The hashes of all ranges of ``length`` values, in order."""
+        n = len(self.prefix) - length
+        return mixed((self.prefix[length:] - self.prefix[:n]) * self.down[:n])
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of ``values[start:end]``, from one array of prefix hashes."""
-    up, down = POWERS.to(len(values) + 1)
-    prefix = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], dtype=np.uint64, out=prefix[1:])
-    return mixed((prefix[ends] - prefix[starts]) * down[starts])
+    """Hashes of ``values[start:end]``."""
+    return Ranges(values).hashes(starts, ends)
 
 
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

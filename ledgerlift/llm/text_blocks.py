@@ -22,10 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.text_arrays import range_hashes, text_slices
+from ledgerlift.llm.text_arrays import Ranges, text_slices
 from ledgerlift.session import release_shuffles, stable
 
 BLOCK_BYTES = 2 << 20
+#: Windows whose anchors are found together, so that the arrays fit a processor's cache.
+_STRETCH = 1 << 14
+#: The low bits of a hash, which give way to its place in a stretch.
+_PLACE = np.uint64((1 << 16) - 1)
 #: Text for each bucket of hashes; with it the number of buckets grows with the corpus.
 BUCKET_BYTES = 16 << 20
 #: Stands for a missing id, and comes after all others.
@@ -94,19 +98,18 @@ class Replies:
         return found[place]
 
 
-def ask(blocks: DataFrame, replies: DataFrame | None, buckets: int, questions: dict[str, Callable], firsts: tuple[str, ...] = ()) -> DataFrame:
+def ask(blocks: DataFrame, replies: DataFrame | None, buckets: int, questions: Callable, firsts: tuple[str, ...] = ()) -> DataFrame:
     """Ask about hashes of every block, and return the stored replies beside the earlier ones.
 
-    Each question is a function of a block and its replies so far, which gives
-    hashes, each with a low and a high value. The reply about a hash is whether
-    its lowest and highest value differ (0 or 1), or its lowest value for the
-    questions in ``firsts``.
+    ``questions`` is a function of a block and its replies so far. For each
+    question it gives hashes, each with a low and a high value. The reply about
+    a hash is whether its lowest and highest value differ (0 or 1), or its lowest
+    value for the questions in ``firsts``.
     """
 
     def sent(block: Block, known: Replies) -> pa.Table:
         rows = []
-        for question, send in questions.items():
-            keys, low, high = send(block, known)
+        for question, (keys, low, high) in questions(block, known).items():
             order = np.argsort(keys, kind="stable")
             keys = keys[order]
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
@@ -178,16 +181,17 @@ def find_phrases(values: np.ndarray, bounds: np.ndarray, window: int, anchor: in
     none = np.zeros(0, np.int64)
     if len(values) < window:
         return Phrases(none, none, none.astype(np.uint64), none)
-    places = np.arange(len(values) - anchor + 1)
-    hashes = range_hashes(values, places, places + anchor)
-    low = np.uint64((1 << int(len(values)).bit_length()) - 1)
-    least = (hashes & ~low) | places.astype(np.uint64)  # of equal hashes the first
-    span, reach = window - anchor + 1, 1
-    while 2 * reach <= span:
-        least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
-    if span > reach:
-        least = np.minimum(least[: reach - span], least[span - reach :])
-    chosen = (least & low).astype(np.int64)
+    hashes, chosen = np.empty(len(values) - anchor + 1, np.uint64), np.empty(len(values) - window + 1, np.int64)
+    for begin in range(0, len(chosen), _STRETCH):
+        part = Ranges(values[begin : begin + _STRETCH + window - 1]).sliding(anchor)
+        hashes[begin : begin + len(part)] = part
+        least = (part & ~_PLACE) | np.arange(len(part), dtype=np.uint64)  # of equal hashes the first
+        span, reach = window - anchor + 1, 1
+        while 2 * reach <= span:
+            least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+        if span > reach:
+            least = np.minimum(least[: reach - span], least[span - reach :])
+        chosen[begin : begin + len(least)] = (least & _PLACE).astype(np.int64) + begin
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     starts = np.flatnonzero(row[: len(chosen)] == row[window - 1 :])
     chosen = chosen[starts]
