@@ -56,11 +56,19 @@ class Suffixes:
     def sort(self, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
         """An order that sorts the suffixes within each group; ``group`` is sorted already.
 
-        Each pass merges neighbouring sorted runs: a suffix moves behind those
-        of the other run that sort before it, found by binary search.
+        The first bytes part most suffixes. The others are merge-sorted: each pass
+        merges neighbouring sorted runs, where a suffix moves behind those of the
+        other run that sort before it, found by binary search.
         """
-        order = np.arange(len(suffixes))
-        starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else order
+        if not len(suffixes):
+            return np.zeros(0, np.int64)
+        lead = np.zeros((len(suffixes), 8), np.uint8)
+        for k in range(min(8, self.length)):
+            lead[:, k] = self.data[suffixes + k]
+        lead = lead.view(">u8")[:, 0].astype(np.uint64)
+        order = np.lexsort((lead, group))
+        lead = lead[order]
+        starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]) | (lead[1:] != lead[:-1])]))
         sizes = np.diff(np.append(starts, len(group)))
         begin, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
         width = 1

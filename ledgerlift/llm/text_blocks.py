@@ -192,11 +192,12 @@ def find_phrases(values: np.ndarray, bounds: np.ndarray, window: int, anchor: in
         if span > reach:
             least = np.minimum(least[: reach - span], least[span - reach :])
         chosen[begin : begin + len(least)] = (least & _PLACE).astype(np.int64) + begin
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    starts = np.flatnonzero(row[: len(chosen)] == row[window - 1 :])
-    chosen = chosen[starts]
-    first = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (row[starts[1:]] != row[starts[:-1]])])) if len(starts) else none
-    return Phrases(starts[first], np.diff(np.append(first, len(starts))), hashes[chosen[first]], row[starts[first]])
+    new = np.concatenate([[True], chosen[1:] != chosen[:-1]])
+    new[bounds[bounds < len(new)]] = True
+    start = np.flatnonzero(new)
+    row = np.searchsorted(bounds, start, "right") - 1
+    windows = np.minimum(np.append(start[1:], len(new)), bounds[row + 1] - window + 1) - start  # none crosses a row
+    return Phrases(start, windows, hashes[chosen[start]], row).only(windows > 0)
 
 
 def in_one(block: Block, keys: np.ndarray, what: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
