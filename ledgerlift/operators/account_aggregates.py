@@ -68,13 +68,7 @@ def base_aggregates(types: tuple[str, ...] = NAMED_TYPES) -> list[Column]:
         F.coalesce(F.sum(days), F.lit(0.0)).alias("days_purchased_sum"),
         F.min(F.when(pay, F.col("txn_ts"))).alias("first_payment_ts"),
         F.count_if(pay).alias("n_payment_rows"),
-        F.min(F.when(pay, F.col("txn_seq"))).alias("payment_seq_lo"),
-        F.max(F.when(pay, F.col("txn_seq"))).alias("payment_seq_hi"),
-        F.min(F.when(pay, F.col("txn_ts"))).alias("payment_ts_lo"),
-        F.max(F.when(pay, F.col("txn_ts"))).alias("payment_ts_hi"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.min("txn_seq").alias("seq_lo"),
-        F.max("txn_seq").alias("seq_hi"),
     ]
     aggs += [F.count_if(is_type(t)).alias(type_column(t)) for t in types]
     return aggs

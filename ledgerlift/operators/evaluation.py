@@ -23,11 +23,13 @@ def predicted_class(prob: str = "probability", threshold: float = THRESHOLD) ->
     return F.coalesce(F.col(prob) > F.lit(threshold), F.lit(False)).cast("int")
 
 
-def accuracy(scored: DataFrame, group: str = "run_id") -> DataFrame:
+def _accuracy() -> Column:
     hit = (predicted_class() == F.col("label")).cast("int")
-    return scored.groupBy(group).agg(
-        (F.sum(hit) / F.count(F.lit(1))).alias("accuracy"), F.count(F.lit(1)).alias("n_rows")
-    )
+    return F.sum(hit) / F.count(F.lit(1))
+
+
+def accuracy(scored: DataFrame, group: str = "run_id") -> DataFrame:
+    return scored.groupBy(group).agg(_accuracy().alias("accuracy"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def roc_auc(scored: DataFrame, group: str = "run_id", prob: str = "probability", label: str = "label",
@@ -144,46 +146,38 @@ def _err(actual: str, predicted: str) -> Column:
     return F.col(actual) - F.col(predicted)
 
 
-def mae(scored: DataFrame, group: str = "run_id", actual: str = "actual_days", predicted: str = "predicted_days"):
-    return scored.groupBy(group).agg(
-        F.avg(F.abs(_err(actual, predicted))).alias("mae"), F.count(F.lit(1)).alias("n_rows")
+def regression_errors(scored: DataFrame, group: str = "run_id", actual: str = "actual_days", predicted: str = "predicted_days", others=()) -> DataFrame:
+    """MAE, RMSE and R² per group in one pass, with ``n_rows`` and any ``others`` to aggregate.
+
+    R² is 1 - SSE/SST; with SST = 0 it is 1 for a perfect fit, else 0; NULL below two rows.
+    """
+    e = _err(actual, predicted)
+    n = F.count(F.lit(1))
+    sse, sst = F.sum(e * e), F.var_pop(actual) * n
+    r2_value = (
+        F.when(n < 2, F.lit(None).cast("double"))
+        .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .otherwise(F.lit(1.0) - sse / sst)
     )
+    return scored.groupBy(group).agg(F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"), r2_value.alias("r2"), n.alias("n_rows"), *others)
 
 
-def rmse(scored: DataFrame, group: str = "run_id", actual: str = "actual_days", predicted: str = "predicted_days"):
-    e = _err(actual, predicted)
-    return scored.groupBy(group).agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.count(F.lit(1)).alias("n_rows"))
+def mae(scored: DataFrame, group: str = "run_id") -> DataFrame:
+    return regression_errors(scored, group).select(group, "mae", "n_rows")
 
 
-def r2(scored: DataFrame, group: str = "run_id", actual: str = "actual_days", predicted: str = "predicted_days"):
-    """1 - SSE/SST; with SST = 0 it is 1 for a perfect fit, else 0; NULL below two rows."""
-    e = _err(actual, predicted)
-    agg = scored.groupBy(group).agg(
-        F.sum(e * e).alias("_sse"),
-        (F.var_pop(actual) * F.count(F.lit(1))).alias("_sst"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    value = (
-        F.when(F.col("n_rows") < 2, F.lit(None).cast("double"))
-        .when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-        .otherwise(F.lit(1.0) - F.col("_sse") / F.col("_sst"))
-    )
-    return agg.select(group, value.alias("r2"), "n_rows")
+def rmse(scored: DataFrame, group: str = "run_id") -> DataFrame:
+    return regression_errors(scored, group).select(group, "rmse", "n_rows")
+
+
+def r2(scored: DataFrame, group: str = "run_id") -> DataFrame:
+    return regression_errors(scored, group).select(group, "r2", "n_rows")
 
 
 def compare_runs(scored: DataFrame, group: str = "run_id") -> DataFrame:
     """Accuracy, ROC AUC, MAE, RMSE and R² side by side, one row per group."""
-    kinds = scored.groupBy(group).agg(F.min("model_kind").alias("model_kind"), F.count(F.lit(1)).alias("n_rows"))
-    parts = [
-        accuracy(scored, group).drop("n_rows"),
-        roc_auc(scored, group).select(group, "roc_auc"),
-        mae(scored, group).drop("n_rows"),
-        rmse(scored, group).drop("n_rows"),
-        r2(scored, group).drop("n_rows"),
-    ]
-    out = kinds
-    for p in parts:
-        out = out.join(p, group, "left")
+    others = [F.min("model_kind").alias("model_kind"), _accuracy().alias("accuracy")]
+    out = regression_errors(scored, group, others=others).join(roc_auc(scored, group), group, "left")
     return out.select(group, "model_kind", "accuracy", "roc_auc", "mae", "rmse", "r2", "n_rows")
 
 

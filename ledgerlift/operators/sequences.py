@@ -9,12 +9,11 @@ a commutative aggregate:
   first transaction time ``t0``.
 
 A plain window partitioned by account would send all rows of one account to
-one task. Instead, accounts with more than ``hot_rows`` payment rows are split
-into contiguous chunks of the ordering key: the window runs per
-(account, chunk), each chunk reports its own gap sum and its first and last
-row, and a second, tiny window over chunk summaries adds the gaps that cross
-chunk boundaries. The list of split accounts is bounded by ``max_hot`` rows
-and broadcast; all other accounts form a single chunk.
+one task. Instead, payments are range-partitioned by account and order, so
+every range holds a similar number of rows and a large account spans many of
+them. The window runs per (account, range), each reports its own gap sum and
+its first and last row, and a second, small window over these summaries adds
+the gaps between ranges. All accounts follow the same rule.
 """
 
 from __future__ import annotations
@@ -22,102 +21,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.expressions import elapsed_days, epoch_micros, type_filter
+from ledgerlift.functions.expressions import elapsed_days, type_filter
 from ledgerlift.operators.account_aggregates import keyed_rows
+from ledgerlift.operators.skew import ROWS_PER_TASK, salted_lookup
 from ledgerlift.schema import PAYMENT
-
-# Accounts with more payment rows than this are split across tasks.
-HOT_ROWS = 1 << 20
-# Upper bound on the number of split accounts (the broadcast list's size).
-MAX_HOT = 10_000
+from ledgerlift.session import stable
 
 ORDERS = ("input", "time")
 
 
-def _order_key(order: str):
-    """Numeric chunking key, its row order, and the base columns holding its range."""
+def _row_order(order: str):
+    """The order of rows, and the same order as one comparable value."""
     if order == "input":
-        return F.col("txn_seq"), [F.col("txn_seq").asc()], F.col("txn_seq"), ("payment_seq_lo", "payment_seq_hi")
+        return [F.col("txn_seq").asc()], F.col("txn_seq")
     if order == "time":
-        key = epoch_micros("txn_ts")
-        row_order = [F.col("txn_ts").asc_nulls_last(), F.col("txn_seq").asc()]
-        struct_key = F.struct(F.col("txn_ts").isNull(), F.col("txn_ts"), F.col("txn_seq"))
-        return key, row_order, struct_key, ("payment_ts_lo", "payment_ts_hi")
+        return [F.col("txn_ts").asc_nulls_last(), F.col("txn_seq").asc()], F.struct(F.col("txn_ts").isNull(), F.col("txn_ts"), F.col("txn_seq"))
     raise ValueError(f"order must be one of {ORDERS}, got {order!r}")
 
 
-def hot_accounts(base: DataFrame, order: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
-    """The largest accounts (at most ``max_hot``) with more than ``hot_rows``
-    payment rows, with the number of chunks to split each into and the range
-    of its ordering key."""
-    lo_col, hi_col = _order_key(order)[3]
-    lo, hi = F.col(lo_col), F.col(hi_col)
-    if order == "time":
-        lo, hi = epoch_micros(lo), epoch_micros(hi)
-    return (
-        base.where(F.col("n_payment_rows") > F.lit(hot_rows))
-        .orderBy(F.col("n_payment_rows").desc(), F.col("account_id"))
-        .limit(max_hot)
-        .select(
-            "account_id",
-            F.ceil(F.col("n_payment_rows") / F.lit(hot_rows)).cast("int").alias("_n_chunks"),
-            lo.cast("double").alias("_lo"),
-            hi.cast("double").alias("_hi"),
-        )
-    )
+def payment_ranges(ledger: DataFrame, order: str = "input", ranges: int | None = None) -> DataFrame:
+    """The payment rows with ``_chunk``, the number of their range in account and row order.
+
+    Stored, because a range's number has to stay the same for all that read it.
+    """
+    by = [F.col("account_id"), *_row_order(order)[0]]
+    pays = keyed_rows(ledger).where(type_filter(PAYMENT)).select("account_id", "txn_seq", "txn_ts", "amount", "days_purchased")
+    pays = pays.repartitionByRange(ranges, *by) if ranges else pays.repartitionByRange(*by)
+    return stable(pays.withColumn("_chunk", F.spark_partition_id()), "payment-ranges")
 
 
 def payment_sequence_stats(
     ledger: DataFrame,
-    base: DataFrame,
+    base: DataFrame | None = None,
     order: str = "input",
     early_days: int | None = 30,
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Per account with at least one payment row: gap and early-window stats.
 
     ``base`` is :func:`~ledgerlift.operators.account_aggregates.account_base`
-    of the same ledger. Columns: ``account_id``, ``avg_days_between_payments``
-    (NULL without a gap), and unless ``early_days`` is None
-    ``early_payment_count``, ``early_payment_amount``, ``early_days_purchased``
-    and ``n_early_rows``.
+    of the same ledger, needed unless ``early_days`` is None. ``ranges`` is the
+    number of row ranges, by default the session's shuffle partitions. Columns:
+    ``account_id``, ``avg_days_between_payments`` (NULL without a gap), and
+    unless ``early_days`` is None ``early_payment_count``,
+    ``early_payment_amount``, ``early_days_purchased`` and ``n_early_rows``.
     """
-    key, row_order, struct_key, _ = _order_key(order)
-    hot = F.broadcast(hot_accounts(base, order, hot_rows, max_hot))
-
-    pays = (
-        keyed_rows(ledger)
-        .where(type_filter(PAYMENT))
-        .select("account_id", "txn_seq", "txn_ts", "amount", "days_purchased")
-        .join(hot, "account_id", "left")
-    )
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1.0)) / F.col("_n_chunks")
-    in_range = F.least(F.col("_n_chunks") - 1, F.floor((key - F.col("_lo")) / width).cast("int"))
-    chunk = (
-        F.when(F.col("_n_chunks").isNull(), F.lit(0))
-        .when(key.isNull(), F.col("_n_chunks"))
-        .otherwise(in_range)
-    )
-    pays = pays.withColumn("_chunk", chunk).drop("_n_chunks", "_lo", "_hi")
-
+    row_order, struct_key = _row_order(order)
+    pays = payment_ranges(ledger, order, ranges)
     if early_days is not None:
-        # t0 of each account, replicated once per chunk so the join key
-        # (account, chunk) spreads a split account over many tasks.
-        starts = (
-            base.select("account_id", F.col("first_transaction_date").alias("_t0"))
-            .join(hot.select("account_id", "_n_chunks"), "account_id", "left")
-            .select(
-                "account_id",
-                "_t0",
-                F.explode(
-                    F.when(F.col("_n_chunks").isNull(), F.array(F.lit(0))).otherwise(
-                        F.sequence(F.lit(0), F.col("_n_chunks"))
-                    )
-                ).alias("_chunk"),
-            )
+        # One start time per account and range, so a large account's rows stay apart.
+        starts = pays.select("account_id", "_chunk").distinct().join(
+            base.select("account_id", F.col("first_transaction_date").alias("_t0")), "account_id"
         )
-        pays = pays.join(starts, ["account_id", "_chunk"], "inner")
+        pays = pays.join(starts, ["account_id", "_chunk"])
 
     w = Window.partitionBy("account_id", "_chunk").orderBy(*row_order)
     prev = F.lag(F.struct(F.col("txn_ts").alias("ts")), 1).over(w)
@@ -161,7 +117,7 @@ def payment_sequence_stats(
     return chunks.groupBy("account_id").agg(*final)
 
 
-def with_account_start(ledger: DataFrame, base: DataFrame, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+def with_account_start(ledger: DataFrame, base: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every keyed ledger row with its account's first transaction time ``t0``.
 
     Rows of very large accounts are spread over several salts by ``txn_seq``
@@ -169,8 +125,6 @@ def with_account_start(ledger: DataFrame, base: DataFrame, hot_rows: int = HOT_R
     :func:`ledgerlift.operators.skew.salted_lookup`), so no single task
     receives a whole large account.
     """
-    from ledgerlift.operators.skew import salted_lookup
-
     starts = base.select("account_id", F.col("first_transaction_date").alias("t0"))
     return salted_lookup(
         ledger.where(F.col("account_id").isNotNull()),
@@ -179,6 +133,5 @@ def with_account_start(ledger: DataFrame, base: DataFrame, hot_rows: int = HOT_R
         base.select("account_id", "n_rows"),
         "n_rows",
         F.col("txn_seq"),
-        rows_per_task=hot_rows,
-        max_hot=max_hot,
+        rows_per_task=rows_per_task,
     )

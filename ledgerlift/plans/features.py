@@ -27,7 +27,7 @@ from ledgerlift.operators.account_aggregates import (
     lifetime_days,
     paid_percentage,
 )
-from ledgerlift.operators.sequences import HOT_ROWS, MAX_HOT, payment_sequence_stats
+from ledgerlift.operators.sequences import payment_sequence_stats
 from ledgerlift.schema import NAMED_TYPES, STANDARD_FEATURES, type_column
 from ledgerlift.session import stable
 
@@ -130,7 +130,7 @@ def unguarded_ratio_columns() -> list[Column]:
 def materialized_base(ledger: DataFrame) -> DataFrame:
     """The per-account base aggregate, written once and read back.
 
-    The base feeds the list of very large accounts, the account start times
+    The base feeds the split of very large accounts, the account start times
     and the final join; materialising it keeps that to one scan of the ledger.
     """
     return stable(account_base(ledger), "account-base")
@@ -139,8 +139,7 @@ def materialized_base(ledger: DataFrame) -> DataFrame:
 def account_rollup(
     ledger: DataFrame,
     early_days: int = EARLY_DAYS,
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
+    ranges: int | None = None,
     base: DataFrame | None = None,
 ) -> DataFrame:
     """Raw per-account aggregates before ratios and fills (one row per account).
@@ -150,7 +149,7 @@ def account_rollup(
     """
     if base is None:
         base = materialized_base(ledger)
-    seq = payment_sequence_stats(ledger, base, "input", early_days, hot_rows, max_hot)
+    seq = payment_sequence_stats(ledger, base, "input", early_days, ranges)
     acc = base.join(seq, "account_id", "left")
     no_amounts = F.col("payment_count") == 0
     return acc.select(
@@ -186,13 +185,13 @@ def account_rollup(
     )
 
 
-def build_account_features(ledger: DataFrame, early_days: int = EARLY_DAYS, hot_rows: int = HOT_ROWS) -> DataFrame:
+def build_account_features(ledger: DataFrame, early_days: int = EARLY_DAYS, ranges: int | None = None) -> DataFrame:
     """The standard account table: 37 columns, one row per non-null account.
 
     Ratios are computed before the zero fill; afterwards every NULL numeric
     column is 0 while infinities stay.
     """
-    acc = account_rollup(ledger, early_days, hot_rows)
+    acc = account_rollup(ledger, early_days, ranges)
     acc = acc.select("*", *guarded_ratio_columns(), *label_columns())
     numeric = [c for c in STANDARD_COLUMNS if c not in ("account_id", "kit_type", "final_status",
                                                        "first_transaction_date", "last_transaction_date")]
@@ -296,7 +295,7 @@ def extended_rollup(
     ledger: DataFrame,
     kits: list[str] | None = None,
     early_days: int = EARLY_DAYS,
-    hot_rows: int = HOT_ROWS,
+    ranges: int | None = None,
 ) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """The extended table as a DataFrame of raw aggregates plus one
     ``(name, expression)`` pair per output column.
@@ -309,7 +308,7 @@ def extended_rollup(
     base = materialized_base(ledger)
     if kits is None:
         kits = account_kits(base)
-    acc = account_rollup(ledger, early_days, hot_rows, base=base)
+    acc = account_rollup(ledger, early_days, ranges, base=base)
     acc = acc.select(
         "*",
         *[c.alias("_u_" + n) for c, n in zip(unguarded_ratio_columns(), RATIO_COLUMNS)],
@@ -344,7 +343,7 @@ def build_extended_features(
     ledger: DataFrame,
     kits: list[str] | None = None,
     early_days: int = EARLY_DAYS,
-    hot_rows: int = HOT_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """The exploratory account table.
 
@@ -355,7 +354,7 @@ def build_extended_features(
     payment, early, gap and ratio columns are zero-filled; plan terms and the
     paid percentage keep their NULLs. There is no ``time_to_payoff`` column.
     """
-    acc, exprs = extended_rollup(ledger, kits, early_days, hot_rows)
+    acc, exprs = extended_rollup(ledger, kits, early_days, ranges)
     return acc.select(*[e.alias(n) for n, e in exprs])
 
 

@@ -147,13 +147,13 @@ FROM e GROUP BY account_id
 def avg_days_between_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account with payments, the mean floored gap between consecutive payments in input order."""
     ledger = read_ledger(spark, tables_dir)
-    return payment_sequence_stats(ledger, account_base(ledger), "input", early_days=None)
+    return payment_sequence_stats(ledger, order="input", early_days=None)
 
 
 def avg_days_between_payments_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account with payments, the mean floored gap between consecutive payments in time order."""
     ledger = read_ledger(spark, tables_dir)
-    return payment_sequence_stats(ledger, account_base(ledger), "time", early_days=None)
+    return payment_sequence_stats(ledger, order="time", early_days=None)
 
 
 AVG_DAYS_BETWEEN_PAYMENTS_SQL = """
@@ -197,7 +197,7 @@ FROM ledger WHERE account_id IS NOT NULL GROUP BY account_id
 def account_start_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every keyed ledger row with its account's first transaction time and the days since."""
     ledger = read_ledger(spark, tables_dir)
-    rows = with_account_start(ledger.select("txn_seq", "account_id", "txn_ts"), account_base(ledger))
+    rows = with_account_start(ledger.select("txn_seq", "account_id", "txn_ts"), feat.materialized_base(ledger))
     return rows.select("txn_seq", "account_id", "t0", elapsed_days("t0", "txn_ts").alias("days_since_start"))
 
 
@@ -303,7 +303,7 @@ FILTER_PAYMENTS_SQL = "SELECT * FROM ledger WHERE txn_type = 'Payment'"
 def filter_early_window(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Ledger rows within ``days`` floored days of their account's first transaction."""
     ledger = read_ledger(spark, tables_dir)
-    rows = with_account_start(ledger, account_base(ledger))
+    rows = with_account_start(ledger, feat.materialized_base(ledger))
     keep = F.col("txn_ts").isNotNull() & (elapsed_days("t0", "txn_ts") <= F.lit(days))
     return rows.where(keep).select(*ledger.columns)
 

@@ -32,6 +32,7 @@ from ledgerlift.functions.split import SEED, TEST_SHARE, holdout_flag
 from ledgerlift.operators import cleaning
 from ledgerlift.operators import evaluation as ev
 from ledgerlift.schema import NAMED_TYPES, STANDARD_FEATURES
+from ledgerlift.session import stable
 
 
 @dataclass(frozen=True)
@@ -201,10 +202,10 @@ def fit_forest(split: DataFrame, kind: str, label: Column, settings: ForestSetti
 
 
 def holdout_scores(model: FittedModel, split: DataFrame, label: Column) -> DataFrame:
-    """Holdout rows with ``label`` and the model's score (probability or days)."""
+    """Holdout rows with ``label`` and the model's score (probability or days), stored for all metrics."""
     test = split.where(F.col("is_test")).withColumn("label", label)
     out = model.transform(test, keep=["account_id", "label"])
-    return out.select("account_id", "label", model.score_column().alias("score"))
+    return stable(out.select("account_id", "label", model.score_column().alias("score")), "holdout-scores")
 
 
 def classifier_metrics(scored: DataFrame) -> DataFrame:
@@ -220,12 +221,7 @@ def regressor_metrics(scored: DataFrame) -> DataFrame:
     """One row: MAE, RMSE and R² of ``score`` against ``label``, and n_test."""
     s = scored.select(F.lit("all").alias("_g"), F.col("label").cast("double").alias("actual_days"),
                       F.col("score").alias("predicted_days"))
-    return (
-        ev.mae(s, "_g")
-        .join(ev.rmse(s, "_g").drop("n_rows"), "_g")
-        .join(ev.r2(s, "_g").drop("n_rows"), "_g")
-        .select("mae", "rmse", "r2", F.col("n_rows").alias("n_test"))
-    )
+    return ev.regression_errors(s, "_g").select("mae", "rmse", "r2", F.col("n_rows").alias("n_test"))
 
 
 # ---------------------------------------------------------------------------

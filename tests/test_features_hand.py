@@ -30,9 +30,9 @@ EXPECTED = {
 ACCOUNTS = ["A", "B", "C", "D", "E", "F", "c"]
 
 
-@pytest.mark.parametrize("hot_rows", [1 << 20, 1])
-def test_standard_table_values(hand_ledger, hot_rows):
-    df = build_account_features(hand_ledger, hot_rows=hot_rows)
+@pytest.mark.parametrize("ranges", [None, 5])
+def test_standard_table_values(hand_ledger, ranges):
+    df = build_account_features(hand_ledger, ranges=ranges)
     assert tuple(df.columns) == STANDARD_COLUMNS
     rows = {r["account_id"]: r for r in df.collect()}
     assert sorted(rows) == sorted(ACCOUNTS)

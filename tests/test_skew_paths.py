@@ -22,8 +22,8 @@ def _rows(df, key):
 def test_sequence_stats_split_equals_unsplit(spark, order):
     ledger = spark.read.parquet(os.path.join(data_dir(), "odd", "ledger.parquet"))
     base = account_base(ledger)
-    plain = payment_sequence_stats(ledger, base, order, 30)
-    split = payment_sequence_stats(ledger, base, order, 30, hot_rows=40)
+    plain = payment_sequence_stats(ledger, base, order, 30, ranges=1)
+    split = payment_sequence_stats(ledger, base, order, 30, ranges=40)
     assert _rows(plain, [0]) == _rows(split, [0])
 
 
@@ -32,7 +32,7 @@ def test_account_start_split_equals_unsplit(spark):
     base = account_base(ledger)
     cols = ["txn_seq", "account_id", "t0"]
     plain = with_account_start(ledger, base).select(*cols)
-    split = with_account_start(ledger, base, hot_rows=50).select(*cols)
+    split = with_account_start(ledger, base, rows_per_task=50).select(*cols)
     assert _rows(plain, [0, 1]) == _rows(split, [0, 1])
 
 
