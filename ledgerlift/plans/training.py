@@ -41,8 +41,8 @@ class ForestSettings:
     split thresholds (``max_bins``) and caps the depth at 30."""
 
     num_trees: int = 100
-    max_depth: int = 10
-    max_bins: int = 64
+    max_depth: int = 30
+    max_bins: int = 128
     seed: int = SEED
     # Memory for split statistics per pass: more nodes are split per pass
     # over the data, so deep trees need fewer passes.
