@@ -248,7 +248,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, pa.schema(kept))
 
     files = archives.select("path").distinct()
-    return files.repartition(files.count() or 1, "path").mapInArrow(rows, ", ".join(f"{x.name} {_SQL[x.type]}" for x in kept))
+    return files.repartition(files.count() or 1).mapInArrow(rows, ", ".join(f"{x.name} {_SQL[x.type]}" for x in kept))
 
 
 _SQL = {pa.string(): "string", pa.int64(): "long", pa.binary(): "binary"}
