@@ -27,9 +27,11 @@ from ledgerlift.llm.text_arrays import LOWER, byte_hashes, find_words, mixed, te
 from ledgerlift.session import stable
 
 #: Text whose suffixes are added up together before they travel.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 #: Suffixes that one task sorts, and those of one first word that stay together.
-TASK_SUFFIXES, WORD_SUFFIXES = 1 << 21, 1 << 19
+TASK_SUFFIXES, WORD_SUFFIXES = 1 << 20, 1 << 18
+#: Common first words are found among every so many words.
+SAMPLE = 64
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -46,8 +48,7 @@ class _Words:
         self.row = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
         self.piece = np.cumsum(_BREAKS[data])[starts] + self.row if len(starts) else starts
         cuts = np.concatenate([[0], np.cumsum(ends - starts)])
-        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data[_WORD[data]])]).dictionary_encode()
-        self.places, self.vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
+        self.words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data[_WORD[data]])])
 
 
 def _runs(batches) -> Iterator[tuple[_Words, np.ndarray, pa.Array]]:
@@ -60,21 +61,32 @@ def _runs(batches) -> Iterator[tuple[_Words, np.ndarray, pa.Array]]:
 
 
 def _groups(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts by ``keys``, and where in it each set of equal keys begins."""
-    order = np.lexsort(keys[::-1])
+    """The order that sorts by ``keys``, none below 0, and where in it each set of equal keys begins."""
+    packed, span = [], 1 << 63
+    for key in keys:  # as many to an integer as fit
+        size = int(key.max(initial=0)) + 1
+        if span * size < 1 << 62:
+            packed[-1], span = packed[-1] * size + key, span * size
+        else:
+            packed, span = [*packed, key.astype(np.int64)], size
+    order = np.argsort(packed[0]) if len(packed) == 1 else np.lexsort(packed[::-1])
     new = np.zeros(len(order), bool)
     new[:1] = True
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
+    for key in packed:
+        key = key[order]
+        new[1:] |= key[1:] != key[:-1]
     return order, np.flatnonzero(new)
 
 
 def _word_counts(batches):
+    """For each run and language the number of words, and the estimated counts of words found in a sample."""
     for words, lang, langs in _runs(batches):
-        order, starts = _groups([lang, words.places])
-        first = order[starts]
-        yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(lang[first])), "word": words.vocabulary.take(pa.array(words.places[first])).cast(pa.string()),
-                                          "n": np.diff(np.append(starts, len(order)))})
+        n = np.bincount(lang, minlength=len(langs))
+        sample = words.words.take(pa.array(np.arange(0, len(lang), SAMPLE))).dictionary_encode()
+        seen = np.bincount(sample.indices.to_numpy(), minlength=len(sample.dictionary)) * SAMPLE
+        none = pa.nulls(len(langs), pa.string())
+        yield pa.RecordBatch.from_pydict({"lang": langs, "word": none, "n": n})
+        yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(seen), pa.string()), "word": sample.dictionary.cast(pa.string()), "n": seen})
 
 
 def _suffixes(longest: int, shares: dict[str, int]):
@@ -82,27 +94,32 @@ def _suffixes(longest: int, shares: dict[str, int]):
 
     def rows(batches):
         for words, lang, langs in _runs(batches):
-            n = len(words.places)
-            columns = [words.places]
+            coded = words.words.dictionary_encode()
+            places, dictionary = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+            n = len(places)
+            columns = [places]
             for k in range(1, longest):  # -1 where the piece of text has ended
                 later = np.full(n, -1)
-                later[: max(0, n - k)] = np.where(words.piece[k:] == words.piece[: max(0, n - k)], words.places[k:], -1)
+                later[: max(0, n - k)] = np.where(words.piece[k:] == words.piece[: max(0, n - k)], places[k:], -1)
                 columns.append(later)
-            vocabulary = words.vocabulary.cast(pa.large_binary())
+            vocabulary = dictionary.cast(pa.large_binary())
             cuts = np.frombuffer(vocabulary.buffers()[1], np.int64)[: len(vocabulary) + 1]
             content = np.append(byte_hashes(np.frombuffer(vocabulary.buffers()[2] or b"", np.uint8), cuts[:-1], cuts[1:]), np.uint64(0))
-            parts = np.array([shares.get(w, 1) for w in words.vocabulary.to_pylist()] if shares else [1] * len(vocabulary), np.uint64)[words.places]
+            parts = np.ones(len(vocabulary), np.uint64)
+            common = pc.index_in(dictionary, pa.array(shares, dictionary.type)).drop_null().to_numpy()
+            parts[pc.is_in(dictionary, pa.array(shares, dictionary.type)).to_numpy(zero_copy_only=False)] = np.array([*shares.values(), 1], np.uint64)[common]
+            parts = parts[places]
             tail = np.zeros(n, np.uint64)
             for column in columns[1:]:
                 tail = mixed(tail + content[column])
             part = (tail % parts).astype(np.int64) if n else tail.astype(np.int64)
-            order, starts = _groups([lang, words.places, part, *columns[1:]])
+            order, starts = _groups([lang, places, part, *[column + 1 for column in columns[1:]]])
             first, counts = order[starts], np.diff(np.append(starts, n))
-            lead = [x[first] for x in (lang, words.places, part)]
+            lead = [x[first] for x in (lang, places, part)]
             new = np.flatnonzero(np.concatenate([[True], np.any([x[1:] != x[:-1] for x in lead], axis=0)])) if len(first) else first
             cuts, own = pa.array(np.append(new, len(first)), pa.int32()), first[new]
-            lists = {f"word{k}": pa.ListArray.from_arrays(cuts, words.vocabulary.take(pa.array(column[first], mask=column[first] < 0)).cast(pa.string())) for k, column in enumerate(columns[1:], 2)}
-            yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(lang[own])), "word": words.vocabulary.take(pa.array(words.places[own])).cast(pa.string()), "part": pa.array(part[own], pa.int32()),
+            lists = {f"word{k}": pa.ListArray.from_arrays(cuts, dictionary.take(pa.array(column[first], mask=column[first] < 0)).cast(pa.string())) for k, column in enumerate(columns[1:], 2)}
+            yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(lang[own])), "word": dictionary.take(pa.array(places[own])).cast(pa.string()), "part": pa.array(part[own], pa.int32()),
                                               "shared": parts[own] > 1, "n": pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int64())), **lists})
 
     return rows
@@ -113,11 +130,21 @@ def equal_parts(columns: np.ndarray, weights: np.ndarray, least: list[int]) -> t
 
     For each set: its number of equal columns, one of its rows, and its weight.
     A set of rows that weighs less than ``least[d]`` is given up before it is
-    parted by column ``d``. Values below 0 mark the end of a row. All sets are
-    parted in step, each by a value of its own.
+    parted by column ``d``. Values below 0 mark the end of a row. The first
+    column comes grouped from the shuffle; from then on all sets are parted in
+    step, each by a value of its own. ``columns`` is changed.
     """
-    rows, starts, depth = np.arange(columns.shape[1]), np.zeros(min(1, columns.shape[1]), np.int64), np.zeros(min(1, columns.shape[1]), np.int64)
-    least, rng, found = np.array([*least, 0]), np.random.default_rng(0), [[np.zeros(0, np.int64)] * 3]
+    least, rng = np.array([*least, 0]), np.random.default_rng(0)
+    for column, few in zip(columns, least):  # values that are too rare everywhere end a row
+        if few > 1:
+            column[np.bincount(column + 1, weights, 1)[column + 1] < few] = -1
+    rows = np.flatnonzero(columns[0] >= 0)
+    order, starts = _groups([columns[0][rows]])
+    rows = rows[order]
+    found = [[np.ones(len(starts), np.int64), rows[starts], np.add.reduceat(weights[rows], starts) if len(rows) else starts]]
+    depth = np.ones(len(starts), np.int64)
+    if len(columns) == 1:
+        return tuple(found[0])
     while len(rows):
         sizes = np.diff(np.append(starts, len(rows)))
         own = np.repeat(np.arange(len(starts)), sizes)
@@ -181,12 +208,12 @@ def _sorted_counts(longest: int, least: int):
 def phrase_counts(docs: DataFrame, words: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``n`` of all phrases of 1 to ``longest`` words that occur ``least`` times.
 
-    ``words`` are the word counts of the same texts. Only first words with over
-    ``WORD_SUFFIXES`` occurrences come to the driver: at most one for each so
-    many words of the corpus.
+    ``words`` are the sampled word counts of the same texts; they decide only
+    how the work is dealt out. Words with over ``WORD_SUFFIXES`` occurrences come
+    to the driver: at most one for each so many words of the corpus.
     """
-    shares = {r[0]: -(-r[1] // WORD_SUFFIXES) for r in words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > WORD_SUFFIXES).collect()}
-    tasks = 1 + (words.agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
+    shares = {r[0]: -(-r[1] // WORD_SUFFIXES) for r in words.where("word is not null").where(F.col("n") > WORD_SUFFIXES).select("word", "n").collect()}
+    tasks = 1 + (words.where("word is null").agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
     later = "".join(f", word{k} array<string>" for k in range(2, longest + 1))
     suffixes = docs.mapInArrow(_suffixes(longest, shares), f"lang string, word string, part int, shared boolean, n array<long>{later}")
     sets = suffixes.repartition(tasks, "lang", "word", "part").mapInArrow(_sorted_counts(longest, least), "lang string, phrase string, size int, n long")
@@ -233,7 +260,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, absorbed: i
         scored = scored.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {absorbed} * a")
     order = W.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    every = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    every = words.where("word is null").select("lang", "n")
     return top.join(every, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 

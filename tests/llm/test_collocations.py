@@ -52,6 +52,7 @@ def test_same_as_counting_by_hand(spark, monkeypatch):
     got = sorted(tuple(r) for r in collocations(docs).collect())
     assert got == by_hand(rows) and got
     monkeypatch.setattr(module, "WORD_SUFFIXES", 100)  # common first words are dealt over tasks
+    monkeypatch.setattr(module, "SAMPLE", 3)
     monkeypatch.setattr(module, "TASK_SUFFIXES", 1000)
     monkeypatch.setattr(module, "RUN_BYTES", 500)
     assert sorted(tuple(r) for r in collocations(docs).collect()) == got
@@ -75,5 +76,5 @@ def test_quicksort_counts_every_prefix():
         for k in range(1, 4):
             if row[k - 1] >= 0:
                 want[tuple(row[:k])] += w
-    depth, row, n = equal_parts(columns, weights, [5, 5, 5])
+    depth, row, n = equal_parts(columns.copy(), weights, [5, 5, 5])
     assert {tuple(columns[:d, r].tolist()): c for d, r, c in zip(depth.tolist(), row.tolist(), n.tolist())} == {k: v for k, v in want.items() if v >= 5}
