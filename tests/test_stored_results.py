@@ -41,9 +41,9 @@ def test_refresh_with_more_days_counts_nothing_twice(spark, hand_ledger, scratch
     days = spark.createDataFrame([(s, day(s)) for s in range(1, 18)], "txn_seq long, ingested_at timestamp_ntz")
     ledger = hand_ledger.join(days, "txn_seq")
     store = AccountTableStore(spark, scratch_dir, buckets=2)
-    upsert_by_day(store, ledger.where("txn_seq < 10"), days_per_merge=2)
-    again = upsert_by_day(store, ledger, days_per_merge=3)
-    once = upsert_by_day(AccountTableStore(spark, os.path.join(scratch_dir, "once"), buckets=2), ledger, days_per_merge=99)
+    upsert_by_day(store, ledger.where("txn_seq < 10"), days_per_pass=2)
+    again = upsert_by_day(store, ledger, days_per_pass=3)
+    once = upsert_by_day(AccountTableStore(spark, os.path.join(scratch_dir, "once"), buckets=2), ledger, days_per_pass=99)
     assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
 
 
