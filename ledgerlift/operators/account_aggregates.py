@@ -85,6 +85,11 @@ def account_base(ledger: DataFrame, types: tuple[str, ...] = NAMED_TYPES) -> Dat
     return keyed_rows(ledger).groupBy("account_id").agg(*base_aggregates(types))
 
 
+def account_starts(ledger: DataFrame) -> DataFrame:
+    """Each account's first transaction time ``t0`` and its number of rows ``n_rows``."""
+    return ledger.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.min("txn_ts").alias("t0"), F.count("*").alias("n_rows"))
+
+
 def lifetime_days() -> Column:
     return elapsed_days("first_transaction_date", "last_transaction_date")
 
@@ -206,22 +211,40 @@ def label_columns() -> list[Column]:
 def transaction_type_counts(ledger: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Rows per (account, transaction type), zero for pairs without rows.
 
-    The type vocabulary is every distinct non-null type of the ledger unless
-    given. Rows are counted per account and type, each account's counts become
-    one map, and every type is looked up in it, so the zero pairs need no join.
+    The types are every distinct non-null type of the ledger unless given. Rows
+    are counted per account and type, and each account's counts become one map,
+    in which every type is looked up.
     """
     rows = keyed_rows(ledger)
     if types is None:
-        types = distinct_values(rows.where(F.col("txn_type").isNotNull()), "txn_type")
+        vocabulary = rows.where(F.col("txn_type").isNotNull()).select("txn_type").distinct()
+    else:
+        vocabulary = ledger.sparkSession.createDataFrame([(t,) for t in types], "txn_type string")
     counted = rows.groupBy("account_id", "txn_type").agg(F.count("*").alias("n"))
     own = F.collect_list(F.when(F.col("txn_type").isNotNull(), F.struct("txn_type", "n")))
     by_type = counted.groupBy("account_id").agg(F.map_from_entries(own).alias("_by_type"))
-    vocabulary = F.array(*map(F.lit, types)).cast("array<string>")
-    return by_type.select("account_id", "_by_type", F.explode(vocabulary).alias("txn_type")).select(
+    return with_every_value(by_type, vocabulary, "txn_type").select(
         "account_id", "txn_type", F.coalesce(F.try_element_at("_by_type", F.col("txn_type")), F.lit(0)).cast("bigint").alias("n")
     )
 
 
+#: Values of a vocabulary that travel together.
+_VALUES_TOGETHER = 256
+
+
+def with_every_value(rows: DataFrame, vocabulary: DataFrame, column: str) -> DataFrame:
+    """Each row once for every value of ``vocabulary``, a table with the one column ``column``.
+
+    The vocabulary stays a table of blocks of values. A row is sent to each
+    block, not to each value, and only the number of blocks reaches the driver.
+    """
+    blocks = 1 + vocabulary.count() // _VALUES_TOGETHER
+    block = F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    values = vocabulary.groupBy(block.alias("_block")).agg(F.collect_list(column).alias("_values"))
+    sent = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return sent.join(values, "_block").withColumn(column, F.explode("_values")).drop("_block", "_values")
+
+
 def named_type_counts(ledger: DataFrame) -> DataFrame:
     """Per account, one count column for each named transaction type."""
     counts = [F.count_if(F.col("txn_type") == t).cast("bigint").alias(type_column(t)) for t in sorted(NAMED_TYPES)]

@@ -27,16 +27,6 @@ def _finite(e: Column) -> Column:
     return F.when(~_is_inf(e) & ~F.isnan(e), e)
 
 
-def fill_numeric_zero(df: DataFrame) -> DataFrame:
-    """Every NULL or NaN numeric value becomes 0; strings, dates and infinities stay."""
-    return df.fillna(0)
-
-
-def fill_by_column(df: DataFrame, defaults: dict[str, float]) -> DataFrame:
-    """Per-column fill values for NULL and NaN."""
-    return df.fillna(defaults)
-
-
 def audit_matrix(df: DataFrame, exprs: Exprs) -> DataFrame:
     """One row: any infinity, any missing value, the largest magnitude
     (infinity included) and whether it exceeds 1e10."""
@@ -66,7 +56,7 @@ def median_repair_values(df: DataFrame, exprs: Exprs, approx: bool = False, accu
     """One row of repair statistics: for each column, whether it holds an
     infinity (``inf_<i>``) and the median of its finite values (``med_<i>``).
 
-    The exact median sorts the finite values across the cluster; the
+    The exact median is found by counting; the
     approximate one is a mergeable sketch whose answer is a value of the
     column within ``1/accuracy`` of the middle rank. Columns without an infinity
     get a median only if ``every`` is set, for use on rows not seen here.

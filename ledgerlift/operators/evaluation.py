@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.formatting import fixed_decimals, rounded_repr
+from ledgerlift.session import stable
 
 THRESHOLD = 0.5
 
@@ -32,19 +33,18 @@ def accuracy(scored: DataFrame, group: str = "run_id") -> DataFrame:
     return scored.groupBy(group).agg(_accuracy().alias("accuracy"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def roc_auc(scored: DataFrame, group: str = "run_id", prob: str = "probability", label: str = "label",
-            buckets: int = 1024) -> DataFrame:
+def roc_auc(scored: DataFrame, group: str = "run_id", prob: str = "probability", label: str = "label") -> DataFrame:
     """Exact area under the ROC curve per group; tied scores count one half.
 
-    NULL when a group lacks positives or negatives. Probabilities are
-    expected in [0, 1] for the range split; values outside still count
-    correctly, they merely share the end ranges.
+    NULL when a group lacks positives or negatives. Distinct scores are dealt
+    out in ranges of similar size, however close together they lie; the counts
+    of the ranges then tell how many negatives score lower.
     """
     counts = scored.groupBy(group, prob).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    b = F.least(F.greatest(F.floor(F.col(prob) * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1))
-    counts = counts.withColumn("_b", b.cast("int"))
+    # Stored, because a range's number has to stay the same for all that read it.
+    counts = stable(counts.repartitionByRange(group, prob).withColumn("_b", F.spark_partition_id()), "score-ranges")
     w = Window.partitionBy(group, "_b").orderBy(prob).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_neg_below_in", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
     totals = counts.groupBy(group, "_b").agg(F.sum("_neg").alias("_bneg"))

@@ -7,12 +7,11 @@ single wide result row into one row per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlift.functions.expressions import elapsed_days, first_non_null, nan_to_null
-from ledgerlift.operators.ordering import with_position
+from ledgerlift.functions.expressions import first_non_null, nan_to_null
 
 
 def _unpivot(row: DataFrame, items: list[Column]) -> DataFrame:
@@ -73,8 +72,8 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, approx: bo
     """Count, mean, sample std, min, quartiles and max of numeric columns,
     over non-missing values (NaN is missing).
 
-    Exact quartiles interpolate linearly between order statistics found by a
-    distributed sort (:func:`exact_quantiles`); ``approx=True`` uses Spark's
+    Exact quartiles interpolate linearly between order statistics found by
+    counting (:func:`exact_quantiles`); ``approx=True`` uses Spark's
     mergeable quantile sketch instead, whose answers are values of the column
     within ``1/accuracy`` of the requested rank.
     """
@@ -120,41 +119,65 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None, approx: bo
     )
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], qs: tuple[float, ...]) -> DataFrame:
+#: Values of a range that one task may rank.
+RANKED_TOGETHER = 1 << 20
+_SKETCH = 10_000
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], qs: tuple[float, ...], together: int = RANKED_TOGETHER) -> DataFrame:
     """Exact linearly interpolated quantiles of each column's non-NULL values.
 
-    Rows ``(column, q, value)``; columns without values give no rows. The
-    values of all columns are sorted together by (column, value) across the
-    cluster; only the order statistics at the needed ranks are then read back,
-    so no task holds a whole column.
+    Rows ``(column, q, value)``; columns without values give no rows.
+
+    Nothing is sorted as a whole. A quantile lies in a range of values, at first
+    that of its column. While the range holds more than ``together`` rows, a
+    quantile sketch proposes a narrower one around the wanted rank, and counting
+    the rows below and inside confirms it. What remains is counted per distinct
+    value and ranked. Only the ends and counts of ranges reach the driver.
     """
-    longf = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns]))
-        .alias("_r")
-    ).select("_r.*").where(F.col("v").isNotNull())
-    ranked = with_position(longf, [F.col("column"), F.col("v")], "_pos")
-    starts = ranked.groupBy("column").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    h = F.col("_q") * (F.col("_n") - 1)
-    wanted = starts.select(
-        F.col("column").alias("_wc"),
-        "_start",
-        "_n",
-        F.explode(F.array(*[F.lit(q) for q in qs])).alias("_q"),
-    ).select(
-        "_wc",
-        "_q",
-        h.alias("_h"),
-        (F.col("_start") + F.floor(h)).cast("bigint").alias("_lo"),
-        (F.col("_start") + F.ceil(h)).cast("bigint").alias("_hi"),
-    )
-    # At most len(columns) * len(qs) rows.
-    wanted = F.broadcast(wanted)
-    at_lo = ranked.select(F.col("column").alias("_wc"), F.col("_pos").alias("_lo"), F.col("v").alias("_vlo"))
-    at_hi = ranked.select(F.col("column").alias("_wc"), F.col("_pos").alias("_hi"), F.col("v").alias("_vhi"))
-    both = wanted.join(at_lo, ["_wc", "_lo"]).join(at_hi, ["_wc", "_hi"])
-    frac = F.col("_h") - F.floor("_h")
-    value = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
-    return both.select(F.col("_wc").alias("column"), F.col("_q").alias("q"), value.alias("value"))
+    x = [F.col(c).cast("double") for c in columns]
+    sizes = df.agg(*[F.count(v) for v in x]).first()
+    ranges = {(i, q): _Range(sizes[i], q * (sizes[i] - 1)) for i in range(len(columns)) for q in qs if sizes[i]}
+    while wide := [(i, r) for (i, _), r in ranges.items() if r.inside > together and not r.done]:
+        near = df.agg(*[F.percentile_approx(F.when(r.holds(x[i]), x[i]), r.around(), _SKETCH) for i, r in wide]).first()
+        found = df.agg(*[c for (i, r), (low, high) in zip(wide, near)
+                         for c in (F.count_if(x[i] < low), F.count_if((x[i] >= low) & (x[i] <= high)))]).first()
+        for k, ((_, r), (low, high)) in enumerate(zip(wide, near)):
+            r.narrow(low, high, found[2 * k], found[2 * k + 1])
+    schema = "k int, column string, q double, first double, last double, share double"
+    wanted = [(k, columns[i], q, float(int(r.rank) - r.below), float(-(-r.rank // 1) - r.below), r.rank % 1) for k, ((i, q), r) in enumerate(ranges.items())]
+    wanted = F.broadcast(df.sparkSession.createDataFrame(wanted, schema))
+    inside = [F.when(r.holds(x[i]), F.struct(F.lit(k).alias("k"), x[i].alias("v"))) for k, ((i, _), r) in enumerate(ranges.items())]
+    inside = F.array(*inside) if inside else F.array().cast("array<struct<k:int,v:double>>")
+    counts = df.select(F.explode(inside).alias("r")).where("r is not null").groupBy("r.k", "r.v").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    at = lambda rank: F.min(F.when(F.col("upto") > F.col(rank), F.col("v")))
+    ends = counts.withColumn("upto", upto).join(wanted, "k").groupBy("column", "q", "share").agg(at("first").alias("a"), at("last").alias("b"))
+    return ends.select("column", "q", F.when((F.col("share") == 0) | (F.col("a") == F.col("b")), F.col("a")).otherwise(F.col("a") + F.col("share") * (F.col("b") - F.col("a"))).alias("value"))
+
+
+class _Range:
+    """The values from ``low`` to ``high``, which hold the ``rank`` of a quantile, and the rows below and inside."""
+
+    def __init__(self, n: int, rank: float) -> None:
+        self.low, self.high, self.below, self.inside, self.rank = -float("inf"), float("inf"), 0, n, rank
+        self.slack, self.done = 2 / _SKETCH, False
+
+    def holds(self, value: Column) -> Column:
+        return (value >= self.low) & (value <= self.high)
+
+    def around(self) -> list[float]:
+        """Shares of the rows inside between which the rank must lie, given the sketch's error."""
+        share = (self.rank - self.below) / self.inside
+        return [max(0.0, share - self.slack), min(1.0, share + self.slack)]
+
+    def narrow(self, low: float, high: float, below: int, inside: int) -> None:
+        """Take a proposed range if it holds the rank. One that is no narrower has few distinct values, and is the last."""
+        if below <= self.rank <= below + inside - 1:
+            self.done = inside == self.inside
+            self.low, self.high, self.below, self.inside = low, high, below, inside
+        else:
+            self.slack *= 4
 
 
 def distinct_values_table(df: DataFrame, column: str) -> DataFrame:
@@ -214,7 +237,3 @@ def with_date_parts(ledger: DataFrame) -> DataFrame:
         F.dayofmonth(ts).alias("txn_day"),
         F.date_format(ts, "EEEE").alias("txn_weekday"),
     )
-
-
-def lifetime_days_expr(first: str, last: str) -> Column:
-    return elapsed_days(first, last)

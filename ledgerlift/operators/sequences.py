@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.expressions import elapsed_days, type_filter
-from ledgerlift.operators.account_aggregates import keyed_rows
+from ledgerlift.operators.account_aggregates import account_starts, keyed_rows
 from ledgerlift.operators.skew import ROWS_PER_TASK, salted_lookup
 from ledgerlift.schema import PAYMENT
 from ledgerlift.session import stable
@@ -117,21 +117,27 @@ def payment_sequence_stats(
     return chunks.groupBy("account_id").agg(*final)
 
 
-def with_account_start(ledger: DataFrame, base: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Every keyed ledger row with its account's first transaction time ``t0``.
+def with_account_start(rows: DataFrame, starts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every ledger row of an account with its account's first transaction time ``t0``.
 
-    Rows of very large accounts are spread over several salts by ``txn_seq``
-    and their ``t0`` row is replicated per salt (see
+    ``starts`` is :func:`~ledgerlift.operators.account_aggregates.account_starts`
+    of the whole ledger. Rows of very large accounts are spread over several
+    salts by ``txn_seq`` and their ``t0`` row is replicated per salt (see
     :func:`ledgerlift.operators.skew.salted_lookup`), so no single task
     receives a whole large account.
     """
-    starts = base.select("account_id", F.col("first_transaction_date").alias("t0"))
     return salted_lookup(
-        ledger.where(F.col("account_id").isNotNull()),
-        starts,
-        ["account_id"],
-        base.select("account_id", "n_rows"),
-        "n_rows",
-        F.col("txn_seq"),
-        rows_per_task=rows_per_task,
+        rows.where(F.col("account_id").isNotNull()), starts.select("account_id", "t0"), ["account_id"],
+        starts, "n_rows", F.col("txn_seq"), rows_per_task=rows_per_task,
+    )
+
+
+def early_payment_stats(ledger: DataFrame, days: int = 30) -> DataFrame:
+    """Payments within ``days`` floored days of each account's first transaction; accounts without any are left out."""
+    pays = keyed_rows(ledger).where(type_filter(PAYMENT) & F.col("txn_ts").isNotNull())
+    pays = with_account_start(pays.select("account_id", "txn_seq", "txn_ts", "amount", "days_purchased"), account_starts(ledger))
+    return pays.where(elapsed_days("t0", "txn_ts") <= days).groupBy("account_id").agg(
+        F.count("amount").alias("early_payment_count"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("early_payment_amount"),
+        F.coalesce(F.sum("days_purchased"), F.lit(0.0)).alias("early_days_purchased"),
     )

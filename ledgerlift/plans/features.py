@@ -150,9 +150,14 @@ def account_rollup(
     if base is None:
         base = materialized_base(ledger)
     seq = payment_sequence_stats(ledger, base, "input", early_days, ranges)
-    acc = base.join(seq, "account_id", "left")
+    sequence_columns = ["avg_days_between_payments", "early_payment_count", "early_payment_amount", "early_days_purchased", "n_early_rows"]
+    return base.join(seq, "account_id", "left").select(*base_columns(), *sequence_columns)
+
+
+def base_columns() -> list[Column]:
+    """The account table's columns that need no order of payments, from an account base."""
     no_amounts = F.col("payment_count") == 0
-    return acc.select(
+    return [
         "account_id",
         "kit_type",
         "plan_deposit",
@@ -173,16 +178,11 @@ def account_rollup(
         "payment_min",
         "payment_max",
         "days_purchased_mean",
-        "avg_days_between_payments",
         paid_percentage().alias("loan_paid_percentage"),
         *[type_column(t) for t in NAMED_TYPES],
-        "early_payment_count",
-        "early_payment_amount",
-        "early_days_purchased",
-        "n_early_rows",
         "first_payment_ts",
         "n_payment_rows",
-    )
+    ]
 
 
 def build_account_features(ledger: DataFrame, early_days: int = EARLY_DAYS, ranges: int | None = None) -> DataFrame:
@@ -388,10 +388,8 @@ def timing_design_matrix(accounts: DataFrame) -> DataFrame:
 
 
 def guarded_ratios(ledger: DataFrame) -> DataFrame:
-    acc = account_rollup(ledger)
-    return acc.select("account_id", *guarded_ratio_columns())
+    return account_base(ledger).select(*base_columns()).select("account_id", *guarded_ratio_columns())
 
 
 def unguarded_ratios(ledger: DataFrame) -> DataFrame:
-    acc = account_rollup(ledger)
-    return acc.select("account_id", *unguarded_ratio_columns())
+    return account_base(ledger).select(*base_columns()).select("account_id", *unguarded_ratio_columns())

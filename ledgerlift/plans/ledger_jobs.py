@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.expressions import elapsed_days, type_filter
 from ledgerlift.operators import account_aggregates as agg
-from ledgerlift.operators.account_aggregates import account_base
+from ledgerlift.operators import sequences
 from ledgerlift.operators.ordering import preview_ledger as _preview
 from ledgerlift.operators.ordering import sort_chronologically as _sort
 from ledgerlift.operators.profiling import with_date_parts
 from ledgerlift.operators.sequences import payment_sequence_stats, with_account_start
 from ledgerlift.plans import features as feat
 from ledgerlift.schema import PAYMENT
+from ledgerlift.session import stable, work_path
 from ledgerlift.sources.tables import read_ledger
 
 
-
 def first_plan_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, the earliest non-null kit type and plan terms, column by column."""
     return agg.first_plan_terms(read_ledger(spark, tables_dir))
@@ -123,11 +123,7 @@ FROM a CROSS JOIN t LEFT JOIN c ON c.account_id = a.account_id AND c.txn_type =
 
 def early_payment_stats(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Per account, payments in the first ``days`` floored days after its first transaction."""
-    ledger = read_ledger(spark, tables_dir)
-    stats = payment_sequence_stats(ledger, account_base(ledger), "input", early_days=days)
-    return stats.where(F.col("n_early_rows") > 0).select(
-        "account_id", "early_payment_count", "early_payment_amount", "early_days_purchased"
-    )
+    return sequences.early_payment_stats(read_ledger(spark, tables_dir), days)
 
 
 EARLY_PAYMENT_STATS_SQL = """
@@ -197,7 +193,7 @@ FROM ledger WHERE account_id IS NOT NULL GROUP BY account_id
 def account_start_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every keyed ledger row with its account's first transaction time and the days since."""
     ledger = read_ledger(spark, tables_dir)
-    rows = with_account_start(ledger.select("txn_seq", "account_id", "txn_ts"), feat.materialized_base(ledger))
+    rows = with_account_start(ledger.select("txn_seq", "account_id", "txn_ts"), agg.account_starts(ledger))
     return rows.select("txn_seq", "account_id", "t0", elapsed_days("t0", "txn_ts").alias("days_since_start"))
 
 
@@ -259,13 +255,9 @@ def one_hot_kit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form kit indicators: per account and kit value, 1 if it is the account's kit."""
     ledger = read_ledger(spark, tables_dir)
     kits_of = agg.first_plan_terms(ledger).select("account_id", "kit_type")
-    kits = agg.distinct_values(kits_of.where(F.col("kit_type").isNotNull()), "kit_type")
-    vocab = F.array(*[F.lit(k) for k in kits]) if kits else F.array().cast("array<string>")
-    return kits_of.select(
-        "account_id",
-        F.explode(vocab).alias("kit"),
-        "kit_type",
-    ).select("account_id", "kit", F.coalesce(F.col("kit_type") == F.col("kit"), F.lit(False)).cast("int").alias("is_kit"))
+    kits_of = stable(kits_of, "account-kits")
+    kits = kits_of.where("kit_type is not null").select(F.col("kit_type").alias("kit")).distinct()
+    return agg.with_every_value(kits_of, kits, "kit").select("account_id", "kit", F.coalesce(F.col("kit_type") == F.col("kit"), F.lit(False)).cast("int").alias("is_kit"))
 
 
 ONE_HOT_KIT_SQL = """
@@ -303,7 +295,7 @@ FILTER_PAYMENTS_SQL = "SELECT * FROM ledger WHERE txn_type = 'Payment'"
 def filter_early_window(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Ledger rows within ``days`` floored days of their account's first transaction."""
     ledger = read_ledger(spark, tables_dir)
-    rows = with_account_start(ledger, feat.materialized_base(ledger))
+    rows = with_account_start(ledger, agg.account_starts(ledger))
     keep = F.col("txn_ts").isNotNull() & (elapsed_days("t0", "txn_ts") <= F.lit(days))
     return rows.where(keep).select(*ledger.columns)
 
@@ -389,7 +381,6 @@ def build_account_features(spark: SparkSession, tables_dir: str, out_path: str |
     below the shared checkpoint folder. The rollup is materialised once, so
     the CSV and the returned DataFrame do not recompute it.
     """
-    from ledgerlift.session import stable, work_path
     from ledgerlift.sources.csv_files import write_features_csv
 
     table = stable(feat.build_account_features(read_ledger(spark, tables_dir)), "account-features")

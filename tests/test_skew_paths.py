@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerlift.operators.account_aggregates import account_base
+from ledgerlift.operators.account_aggregates import account_base, account_starts
 from ledgerlift.operators.sequences import payment_sequence_stats, with_account_start
 from ledgerlift.sources import uploads as U
 from tests.conftest import data_dir
@@ -29,10 +29,9 @@ def test_sequence_stats_split_equals_unsplit(spark, order):
 
 def test_account_start_split_equals_unsplit(spark):
     ledger = spark.read.parquet(os.path.join(data_dir(), "odd", "ledger.parquet"))
-    base = account_base(ledger)
     cols = ["txn_seq", "account_id", "t0"]
-    plain = with_account_start(ledger, base).select(*cols)
-    split = with_account_start(ledger, base, rows_per_task=50).select(*cols)
+    plain = with_account_start(ledger, account_starts(ledger)).select(*cols)
+    split = with_account_start(ledger, account_starts(ledger), rows_per_task=50).select(*cols)
     assert _rows(plain, [0, 1]) == _rows(split, [0, 1])
 
 
