@@ -31,10 +31,9 @@ def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
     return work_path(spark, "models", hashlib.sha1(f"{tables_dir} {tuple(content)}".encode()).hexdigest()[:12])
 
 
-def _accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _accounts(ledger: DataFrame) -> DataFrame:
     """The standard account table with its holdout flag, materialised once."""
-    accounts = feat.build_account_features(read_ledger(spark, tables_dir))
-    return stable(T.with_split(accounts), "training-accounts")
+    return stable(T.with_split(feat.build_account_features(ledger)), "training-accounts")
 
 
 def _completed() -> F.Column:
@@ -49,8 +48,12 @@ def train_models(spark: SparkSession, tables_dir: str, model_dir: str | None = N
     two models with their feature order, type vocabulary and infinity repair
     values. Returns one row per (model, metric).
     """
-    model_dir = model_dir or default_model_dir(spark, tables_dir)
-    split = _accounts(spark, tables_dir)
+    return train_on_ledger(read_ledger(spark, tables_dir), model_dir or default_model_dir(spark, tables_dir), settings)
+
+
+def train_on_ledger(ledger: DataFrame, model_dir: str, settings: T.ForestSettings = T.DEFAULT_FOREST) -> DataFrame:
+    """:func:`train_models` for a ledger from any source."""
+    split = _accounts(ledger)
     write_features_csv(split.drop("is_test"), os.path.join(model_dir, "account_features"))
     clf = T.fit_forest(split, T.CLASSIFIER, F.col("loan_completed"), settings)
     clf.save(os.path.join(model_dir, T.CLASSIFIER))
@@ -101,7 +104,7 @@ def ensure_models(spark: SparkSession, tables_dir: str, model_dir: str | None =
 def fit_completion_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout accuracy and ROC AUC of the payoff forest, with split sizes."""
     clf, _ = ensure_models(spark, tables_dir)
-    split = _accounts(spark, tables_dir)
+    split = _accounts(read_ledger(spark, tables_dir))
     m = T.classifier_metrics(T.holdout_scores(clf, split, F.col("loan_completed")))
     n_train = split.where(~F.col("is_test")).count()
     return m.select("accuracy", "roc_auc", F.lit(n_train).cast("bigint").alias("n_train"),
@@ -111,7 +114,7 @@ def fit_completion_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_timing_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout MAE, RMSE and R² of the time-to-payoff forest, with split sizes."""
     _, reg = ensure_models(spark, tables_dir)
-    done = _accounts(spark, tables_dir).where(_completed())
+    done = _accounts(read_ledger(spark, tables_dir)).where(_completed())
     m = T.regressor_metrics(T.holdout_scores(reg, done, F.col("time_to_payoff")))
     n_train = done.where(~F.col("is_test")).count()
     return m.select("mae", "rmse", "r2", F.lit(n_train).cast("bigint").alias("n_train"),
@@ -343,13 +346,37 @@ def scoring_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_csv_files(spark: SparkSession, model_dir: str, in_path: str, out_path: str, fmt: str = "csv") -> int:
-    """Score headed ledger CSV files with saved models and write the predictions.
+    """Score all ledger CSV files below ``in_path`` with saved models, each on its own rows.
 
-    The files are validated first (every missing required column is named in
-    one error). Returns the number of prediction rows written.
+    Writes below ``out_path``: ``predictions`` (in the format ``fmt``) with the
+    path of the file as ``file``, ``counts`` of predictions per file, and
+    ``errors``, one for each file that can't be scored. Returns the number of
+    predictions.
     """
-    from ledgerlift.plans.scoring import predict_accounts
-    from ledgerlift.sources.csv_files import read_ledger_csv, write_predictions
+    from ledgerlift.plans.scoring import score_files
+    from ledgerlift.sources.csv_files import write_predictions
+    from ledgerlift.sources.csv_ledgers import parse_files
 
     clf, reg = load_models(spark, model_dir)
-    return write_predictions(predict_accounts(read_ledger_csv(spark, in_path), clf, reg), out_path, fmt)
+    rows, errors = parse_files(spark, in_path)
+    predictions = stable(score_files(rows, clf, reg).withColumnRenamed("upload_id", "file"), "csv-predictions")
+    errors.withColumnRenamed("upload_id", "file").write.mode("overwrite").parquet(os.path.join(out_path, "errors"))
+    predictions.groupBy("file").agg(F.count("*").alias("n_predictions")).write.mode("overwrite").parquet(os.path.join(out_path, "counts"))
+    return write_predictions(predictions, os.path.join(out_path, "predictions"), fmt)
+
+
+def train_and_score_csv_files(spark: SparkSession, ledger_path: str, uploads_path: str, out_path: str,
+                              settings: T.ForestSettings = T.DEFAULT_FOREST) -> DataFrame:
+    """From CSV files alone: train both models on one ledger, save them, and score other files with them.
+
+    Writes ``models``, with the account table as CSV, ``metrics`` and
+    ``scored`` (see :func:`score_csv_files`) below ``out_path``, and returns the
+    predictions.
+    """
+    from ledgerlift.sources.csv_ledgers import read_ledger_csv
+
+    models, scored = os.path.join(out_path, "models"), os.path.join(out_path, "scored")
+    metrics = train_on_ledger(read_ledger_csv(spark, ledger_path), models, settings)
+    metrics.write.mode("overwrite").parquet(os.path.join(out_path, "metrics"))
+    score_csv_files(spark, models, uploads_path, scored, "parquet")
+    return spark.read.parquet(os.path.join(scored, "predictions"))

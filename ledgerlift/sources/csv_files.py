@@ -1,23 +1,17 @@
-"""Headed ledger CSV files and the account-table CSV sink.
-
-CSV columns are bound by header name, never by position: the file is read
-with every column as text, the required headers are checked, and each one is
-cast to its ledger type. Extra columns are ignored.
-"""
+"""What ledger CSV fields may hold, and the sinks of account tables and predictions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerlift.schema import DOUBLE_COLUMNS, REQUIRED_HEADERS
-
 # Field texts that mean "missing" in ledger exports.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
 # Accepted date layouts: 'YYYY-MM-DD HH:MM:SS', the same with 'T' for the
-# space, or 'YYYY-MM-DD' alone (midnight).
+# space, or 'YYYY-MM-DD' alone (midnight). Ledger exports may have fractions of a second.
 DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+FRACTION_PATTERN = DATE_PATTERN.replace(r"(\d{2}))?$", r"(\d{2}(?:\.\d{1,6})?))?$")
 
 
 class LedgerValidationError(ValueError):
@@ -28,62 +22,26 @@ def missing_to_null(c: Column) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp(c: Column, fractions: bool = False) -> Column:
     """Timestamp without zone in one of the accepted layouts.
 
     NULL when the text does not fit a layout or names no real instant (such as
     February 30); callers tell the two apart from a NULL input.
     """
+    pattern = FRACTION_PATTERN if fractions else DATE_PATTERN
+
     def part(i: int) -> Column:
-        return F.regexp_extract(c, DATE_PATTERN, i)
+        return F.regexp_extract(c, pattern, i)
 
-    def num(i: int) -> Column:
-        return F.when(part(i) != "", part(i).cast("int")).otherwise(F.lit(0))
+    def num(i: int, kind: str = "int") -> Column:
+        return F.when(part(i) != "", part(i).cast(kind)).otherwise(F.lit(0).cast(kind))
 
-    fits = c.rlike(DATE_PATTERN) & (num(6) < 60)
-    ts = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), num(6).cast("decimal(8,6)"))
+    seconds = num(6, "decimal(8,6)")
+    fits = c.rlike(pattern) & (seconds < 60)
+    ts = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), seconds)
     return F.when(fits, ts)
 
 
-def missing_headers(columns: list[str]) -> list[str]:
-    """Required headers absent from ``columns``, in the canonical order."""
-    present = set(columns)
-    return [h for h, _ in REQUIRED_HEADERS if h not in present]
-
-
-def typed_ledger(raw: DataFrame, seq: Column | None = None) -> DataFrame:
-    """Bind text columns named by the CSV headers to typed ledger columns."""
-    cols = [(seq if seq is not None else F.monotonically_increasing_id()).cast("bigint").alias("txn_seq")]
-    for header, name in REQUIRED_HEADERS:
-        text = missing_to_null(F.col(f"`{header}`"))
-        cols.append((text.cast("double") if name in DOUBLE_COLUMNS else text).alias(name))
-    return raw.select(*cols)
-
-
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed ledger CSV (or folder of them) as a typed ledger.
-
-    Raises :class:`LedgerValidationError` naming every missing required
-    header, or some of the rows whose date is invalid. ``txn_seq`` follows the file order: file path, then position.
-    """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=False, mode="FAILFAST")
-    missing = missing_headers(raw.columns)
-    if missing:
-        raise LedgerValidationError("missing required columns: " + ", ".join(missing))
-    from ledgerlift.operators.ordering import with_position
-
-    # Input order: file, then split within the file, then row within the split.
-    order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                     F.monotonically_increasing_id())
-    ranked = with_position(raw.select("*", order.alias("_ord")), [F.col("_ord")], "_pos")
-    typed = typed_ledger(ranked, seq=F.col("_pos"))
-    text_ts = missing_to_null(F.col("txn_ts"))
-    wrong = typed.where(text_ts.isNotNull() & parse_timestamp(text_ts).isNull()).select("txn_seq", "txn_ts").limit(5).collect()
-    if wrong:
-        raise LedgerValidationError("invalid dates: " + ", ".join(f"row {seq}: {text!r}" for seq, text in wrong))
-    return typed.withColumn("txn_ts", parse_timestamp(text_ts))
-
-
 def write_features_csv(accounts: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the account table as headed CSV files."""
     accounts.write.mode("overwrite").option("header", True).csv(path)
@@ -91,17 +49,10 @@ def write_features_csv(accounts: DataFrame, path: str) -> None:
 
 def write_predictions(predictions: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Write a prediction table as CSV (with header), JSON or Parquet, overwriting,
-    and return its row count, read back from the written output (for Parquet
-    only the file footers are read)."""
-    spark = predictions.sparkSession
-    writer = predictions.write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-        return spark.read.option("header", True).csv(path).count()
-    if fmt == "json":
-        writer.json(path)
-        return spark.read.json(path).count()
-    if fmt == "parquet":
-        writer.parquet(path)
-        return spark.read.parquet(path).count()
-    raise ValueError(f"unknown format {fmt!r}")
+    and return its row count, which is taken during the write."""
+    if fmt not in ("csv", "json", "parquet"):
+        raise ValueError(f"unknown format {fmt!r}")
+    rows = Observation()
+    counted = predictions.observe(rows, F.count(F.lit(1)).alias("n"))
+    counted.write.mode("overwrite").options(**({"header": True} if fmt == "csv" else {})).format(fmt).save(path)
+    return rows.get.get("n", 0)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift.schema import REQUIRED_HEADERS
-from ledgerlift.sources.csv_files import LedgerValidationError, read_ledger_csv, write_predictions
+from ledgerlift.sources.csv_files import LedgerValidationError, write_predictions
+from ledgerlift.sources.csv_ledgers import parse_files, read_ledger_csv
 
 
 def _write(path, header, rows):
@@ -49,3 +50,27 @@ def test_missing_columns_named_in_one_error(spark, scratch_dir):
 def test_write_predictions_counts_rows(spark, scratch_dir, fmt):
     df = spark.range(5).select(F.col("id").cast("string").alias("account_id"), F.lit(0.5).alias("p"))
     assert write_predictions(df, os.path.join(scratch_dir, fmt), fmt) == 5
+
+
+def test_no_predictions_count_as_none(spark, scratch_dir):
+    assert write_predictions(spark.createDataFrame([], "account_id string"), os.path.join(scratch_dir, "none")) == 0
+
+
+def test_each_file_has_its_own_header_and_error(spark, scratch_dir):
+    headers = [h for h, _ in REQUIRED_HEADERS]
+    row = dict(zip(headers, ["AC1", "Lamp", "2023-01-01", "Payment", "5", "5", "5", "100", "1", "1", "90"]))
+    # Made-up files, most of them deliberately broken.
+    late = row | {"Date of Transaction": "2023-02-30"}
+    files = {"good": (headers, [row, row]), "turned": (headers[::-1], [row | {"Account ID": "AC2"}]), "dated": (headers, [row, row, late]), "short": (headers[2:], [row])}
+    for name, (header, rows) in files.items():
+        _write(os.path.join(scratch_dir, f"{name}.csv"), header, [[r[h] for h in header] for r in rows])
+    _write(os.path.join(scratch_dir, "cut.csv"), headers, [list(row.values()), list(row.values())[:4]])
+    open(os.path.join(scratch_dir, "void.csv"), "w").close()
+    rows, errors = parse_files(spark, scratch_dir)
+    name = lambda path: path.rsplit("/", 1)[1]
+    assert sorted((name(r.upload_id), r.account_id, r.amount) for r in rows.collect()) == [("good.csv", "AC1", 5.0)] * 2 + [("turned.csv", "AC2", 5.0)]
+    found = {name(r.upload_id): (r.status, r.error) for r in errors.collect()}
+    assert {k: v[0] for k, v in found.items()} == {"dated.csv": "bad_date", "short.csv": "missing_columns", "cut.csv": "malformed", "void.csv": "empty"}
+    assert "line 4: 2023-02-30" in found["dated.csv"][1] and "line 3" in found["cut.csv"][1] and "Account ID, Account Kit Type" in found["short.csv"][1]
+    with pytest.raises(LedgerValidationError, match="void.csv: the file is empty"):
+        read_ledger_csv(spark, os.path.join(scratch_dir, "void.csv"))

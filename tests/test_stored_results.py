@@ -12,7 +12,8 @@ from ledgerlift.operators import cleaning
 from ledgerlift.operators.account_aggregates import transaction_type_counts
 from ledgerlift.plans import model_jobs, report_jobs, upload_jobs
 from ledgerlift.plans.features import kit_columns
-from ledgerlift.sources.csv_files import LedgerValidationError, parse_timestamp, read_ledger_csv
+from ledgerlift.sources.csv_files import LedgerValidationError, parse_timestamp
+from ledgerlift.sources.csv_ledgers import read_ledger_csv
 from ledgerlift.schema import REQUIRED_HEADERS
 from ledgerlift.streaming.account_store import AccountTableStore, upsert_by_day
 from tests.conftest import data_dir
