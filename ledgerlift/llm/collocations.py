@@ -90,7 +90,12 @@ def _word_counts(batches):
 
 
 def _suffixes(longest: int, shares: dict[str, int]):
-    """Each run's distinct suffixes: a row for each first word, with lists of the words after it."""
+    """Each run's distinct suffixes, in a row for each first word and language.
+
+    The row holds the suffixes' counts, and the words after the first, each
+    followed by a space; a word that the text no longer has is empty. ``part``
+    is -1 unless the first word is dealt over several tasks.
+    """
 
     def rows(batches):
         for words, lang, langs in _runs(batches):
@@ -117,14 +122,30 @@ def _suffixes(longest: int, shares: dict[str, int]):
             first, counts = order[starts], np.diff(np.append(starts, n))
             lead = [x[first] for x in (lang, places, part)]
             new = np.flatnonzero(np.concatenate([[True], np.any([x[1:] != x[:-1] for x in lead], axis=0)])) if len(first) else first
-            cuts, own = pa.array(np.append(new, len(first)), pa.int32()), first[new]
-            lists = {f"word{k}": pa.ListArray.from_arrays(cuts, dictionary.take(pa.array(column[first], mask=column[first] < 0)).cast(pa.string())) for k, column in enumerate(columns[1:], 2)}
-            yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(lang[own])), "word": dictionary.take(pa.array(places[own])).cast(pa.string()), "part": pa.array(part[own], pa.int32()),
-                                              "shared": parts[own] > 1, "n": pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int64())), **lists})
+            own, cuts = first[new], np.append(new, len(first))
+            ended = np.stack([column[first] for column in columns[1:]], axis=1).ravel()
+            spaced = pa.concat_arrays([pc.binary_join_element_wise(dictionary, pa.scalar("", dictionary.type), pa.scalar(" ", dictionary.type)), pa.array([" "], dictionary.type)])
+            text = spaced.take(pa.array(np.where(ended < 0, len(dictionary), ended)))
+            text_cuts = np.frombuffer(text.buffers()[1], np.int64)[: len(text) + 1][cuts * (longest - 1)] if len(text) else np.zeros(1, np.int64)
+            words_of = dictionary.take(pa.array(places[own])).cast(pa.string())
+            yield pa.RecordBatch.from_pydict({"lead": pc.binary_join_element_wise(words_of, langs.take(pa.array(lang[own])), " "), "part": pa.array(np.where(parts[own] > 1, part[own], -1), pa.int32()),
+                                              "n": _binary(cuts * 4, counts.astype(np.int32)), "later": _binary(text_cuts, text.buffers()[2])})
 
     return rows
 
 
+def _binary(cuts: np.ndarray, data) -> pa.Array:
+    """``data`` cut into binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data if data is not None else b"")])
+
+
+def _data(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
+    """The joined contents of binary values, and the length of each."""
+    values = pa.concat_arrays(column.chunks)
+    cuts = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[cuts[0] : cuts[-1]].view(kind), np.diff(cuts)
+
+
 def equal_parts(columns: np.ndarray, weights: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Multikey three-way quicksort of rows given by column: the sets of rows that are equal in their first columns.
 
@@ -183,24 +204,29 @@ def _sorted_counts(longest: int, least: int):
             return
         table = pa.Table.from_batches(batches)
         for shared in (False, True):
-            own = table.filter(pc.equal(table["shared"], shared)).combine_chunks()
+            own = table.filter(pc.equal(pc.greater_equal(table["part"], 0), shared))
             if not own.num_rows:
                 continue
-            lists = {c: own[c].combine_chunks() for c in own.column_names if c == "n" or c.startswith("word") and c != "word"}
-            sizes = lists["n"].value_lengths().to_numpy()
-            leads = pc.binary_join_element_wise(own["word"], own["lang"], " ").combine_chunks().dictionary_encode()
-            words = pa.chunked_array([lists[f"word{k}"].flatten() for k in range(2, longest + 1)], pa.string()).combine_chunks().dictionary_encode()
-            later = words.indices.fill_null(-1).to_numpy().reshape(longest - 1, -1)
+            weights, sizes = _data(own["n"], np.int32)
+            sizes = sizes // 4
+            text, _ = _data(own["later"], np.uint8)
+            ends = np.flatnonzero(text == 32)
+            cuts = np.concatenate([[0], ends - np.arange(len(ends))])
+            words = pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(cuts), pa.py_buffer(text[text != 32])]).dictionary_encode()
+            later = words.indices.to_numpy().reshape(-1, longest - 1).T.astype(np.int64)
+            later[later == words.dictionary.index("").as_py()] = -1
+            leads = pa.concat_arrays(own["lead"].chunks).dictionary_encode()
             columns = np.vstack([np.repeat(leads.indices.to_numpy(), sizes)[None], later]).astype(np.int64)
             few = [1] * (longest - 1) + [least] if shared else [least] * longest
-            depth, row, n = equal_parts(columns, lists["n"].flatten().to_numpy(), few)
-            lead = pa.array(np.searchsorted(np.cumsum(sizes), row, "right"))
+            depth, row, n = equal_parts(columns, weights.astype(np.int64), few)
+            names = pc.split_pattern(leads.dictionary, " ", max_splits=1)
+            first_words, langs = pc.list_element(names, 0), pc.list_element(names, 1)
+            lead = leads.indices.take(pa.array(np.searchsorted(np.cumsum(sizes), row, "right")))
             for k in range(1, longest + 1):
                 here = depth == k
-                said = [words.dictionary.take(pa.array(later[j - 2][row[here]])) for j in range(2, k + 1)]
+                said = [words.dictionary.take(pa.array(later[j - 2][row[here]])).cast(pa.string()) for j in range(2, k + 1)]
                 first = lead.filter(pa.array(here))
-                phrase = pc.binary_join_element_wise(own["word"].combine_chunks().take(first), *said, " ")
-                yield pa.RecordBatch.from_pydict({"lang": own["lang"].combine_chunks().take(first), "phrase": phrase, "size": pa.array(depth[here], pa.int32()), "n": n[here]})
+                yield pa.RecordBatch.from_pydict({"lang": langs.take(first), "phrase": pc.binary_join_element_wise(first_words.take(first), *said, " "), "size": pa.array(depth[here], pa.int32()), "n": n[here]})
 
     return rows
 
@@ -214,9 +240,8 @@ def phrase_counts(docs: DataFrame, words: DataFrame, longest: int = 3, least: in
     """
     shares = {r[0]: -(-r[1] // WORD_SUFFIXES) for r in words.where("word is not null").where(F.col("n") > WORD_SUFFIXES).select("word", "n").collect()}
     tasks = 1 + (words.where("word is null").agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
-    later = "".join(f", word{k} array<string>" for k in range(2, longest + 1))
-    suffixes = docs.mapInArrow(_suffixes(longest, shares), f"lang string, word string, part int, shared boolean, n array<long>{later}")
-    sets = suffixes.repartition(tasks, "lang", "word", "part").mapInArrow(_sorted_counts(longest, least), "lang string, phrase string, size int, n long")
+    suffixes = docs.mapInArrow(_suffixes(longest, shares), "lead string, part int, n binary, later binary")
+    sets = suffixes.repartition(tasks, "lead", "part").mapInArrow(_sorted_counts(longest, least), "lang string, phrase string, size int, n long")
     return sets.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
