@@ -169,36 +169,40 @@ def top_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _extended_split(spark: SparkSession, tables_dir: str):
-    acc, exprs = feat.extended_rollup(read_ledger(spark, tables_dir))
-    e = dict(exprs)
+#: What the studies of the extended features carry beside their numbers.
+_STUDY_KEYS = ["account_id", "loan_completed", "time_to_payoff", "is_test", "kit_type"]
+
+
+def _extended_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], list[str]]:
+    """Split accounts with their extended features except the kits; their columns and names."""
+    acc, exprs = feat.extended_rollup(read_ledger(spark, tables_dir), kits=[])
     x = feat.extended_matrix_exprs(exprs)
     cols = [f"x{i}" for i in range(len(x))]
-    table = acc.select(
-        "account_id",
-        e["loan_completed"].alias("loan_completed"),
-        F.col("time_to_payoff"),
-        *[ex.alias(c) for c, (_, ex) in zip(cols, x)],
-    )
-    table = stable(T.with_split(table), "extended-accounts")
-    names = [n for n, _ in x]
-    return table, cols, names
+    table = acc.select("account_id", "kit_type", dict(exprs)["loan_completed"].alias("loan_completed"), "time_to_payoff",
+                       *[e.alias(c) for c, (_, e) in zip(cols, x)])
+    return stable(T.with_split(table), "extended-accounts"), cols, [n for n, _ in x]
+
+
+def _with_kits(table: DataFrame, cols: list[str], names: list[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """Add the kits as one more, sparse, input; ``names`` gets a name for each of its places."""
+    table, kits = T.with_kit_vector(table)
+    return table, cols + ["kit_vector"] * bool(kits), names + list(feat.kit_columns(kits).values())
 
 
 def _median_prepared(table: DataFrame, cols: list[str]) -> DataFrame:
     """Median repair with statistics of training rows; remaining NULLs become 0."""
     exprs = [(c, F.col(c)) for c in cols]
     stats = cleaning.median_repair_values(table.where(~F.col("is_test")), exprs, every=True)
-    keep = ["account_id", "loan_completed", "time_to_payoff", "is_test"]
-    return cleaning.apply_median_repair(table, exprs, stats, keep=keep).fillna(0.0, subset=cols)
+    return (cleaning.apply_median_repair(table, exprs, stats, keep=_STUDY_KEYS).fillna(0.0, subset=cols)
+            .withColumn("label", F.col("loan_completed").cast("double")))
 
 
 def fit_completion_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic regression of payoff on the unscaled extended
     features (median-repaired with training statistics), and whether it converged."""
     table, cols, names = _extended_split(spark, tables_dir)
-    prepared = _median_prepared(table, cols).withColumn("label", F.col("loan_completed").cast("double"))
-    model = T.fit_logistic(prepared.where(~F.col("is_test")), cols)
+    prepared, inputs, names = _with_kits(stable(_median_prepared(table, cols), "extended-prepared"), cols, names)
+    model = T.fit_logistic(prepared.where(~F.col("is_test")), inputs)
     lr = model.stages[-1]
     converged = lr.summary.totalIterations < lr.getMaxIter()
     coef = lr.coefficients.toArray().tolist()
@@ -215,17 +219,14 @@ def compare_completion_classifiers(spark: SparkSession, tables_dir: str,
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    table, cols, _ = _extended_split(spark, tables_dir)
-    prepared = stable(
-        _median_prepared(table, cols).withColumn("label", F.col("loan_completed").cast("double")),
-        "extended-prepared",
-    )
+    table, cols, names = _extended_split(spark, tables_dir)
+    prepared, inputs, _ = _with_kits(stable(_median_prepared(table, cols), "extended-prepared"), cols, names)
     train, test = prepared.where(~F.col("is_test")), prepared.where(F.col("is_test"))
     forest = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="f_features"),
+        VectorAssembler(inputCols=inputs, outputCol="f_features"),
         T._classifier(settings, "f_features", "f_"),
     ]).fit(train)
-    logistic = T.fit_logistic(train, cols)
+    logistic = T.fit_logistic(train, inputs)
     results = []
     for name, model, prob in (("forest", forest, "f_probability"), ("logistic", logistic, "l_probability")):
         scored = model.transform(test).select(
@@ -248,15 +249,15 @@ def timing_model_report(spark: SparkSession, tables_dir: str, settings: T.Forest
     done = table.where(F.col("loan_completed") == 1)
     exprs = [(c, F.col(c)) for c in cols]
     stats = cleaning.cap_repair_values(done.where(~F.col("is_test")), exprs)
-    keep = ["account_id", "time_to_payoff", "is_test"]
     prepared = stable(
-        cleaning.apply_cap_repair(done, exprs, stats, keep=keep)
+        cleaning.apply_cap_repair(done, exprs, stats, keep=_STUDY_KEYS)
         .fillna(0.0, subset=cols)
         .withColumn("label", F.col("time_to_payoff").cast("double")),
         "timing-prepared",
     )
+    prepared, inputs, names = _with_kits(prepared, cols, names)
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="t_features"),
+        VectorAssembler(inputCols=inputs, outputCol="t_features"),
         T._regressor(settings, "t_features", "t_"),
     ]).fit(prepared.where(~F.col("is_test")))
     scored = model.transform(prepared.where(F.col("is_test"))).select(

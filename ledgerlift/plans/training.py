@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -225,10 +225,23 @@ def regressor_metrics(scored: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Logistic regression on the extended matrix
+# Models on the extended matrix
 # ---------------------------------------------------------------------------
 
 
+def with_kit_vector(accounts: DataFrame, output: str = "kit_vector") -> tuple[DataFrame, list[str]]:
+    """Add the 0/1 indicators of all kits as one sparse vector, and list the kits in its order.
+
+    A row stores one number whatever the number of kits, and none if it has no kit.
+    """
+    if accounts.where(F.col("kit_type").isNotNull()).isEmpty():
+        return accounts, []
+    # Missing kits are kept as a last category, which the encoder then leaves out.
+    index = StringIndexer(inputCol="kit_type", outputCol="_kit_index", stringOrderType="alphabetAsc", handleInvalid="keep")
+    encoder = Pipeline(stages=[index, OneHotEncoder(inputCol="_kit_index", outputCol=output)]).fit(accounts)
+    return encoder.transform(accounts).drop("_kit_index"), list(encoder.stages[0].labels)
+
+
 def fit_logistic(train: DataFrame, feature_cols: list[str], max_iter: int = 1000):
     """L2 logistic regression with unscaled inputs and an unpenalised intercept.
 

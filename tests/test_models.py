@@ -95,12 +95,22 @@ def _objective(x, y, w, b):
 
 def test_logistic_objective_is_minimal(spark, tables):
     table, cols, names = M._extended_split(spark, tables)
-    prepared = M._median_prepared(table, cols).withColumn("label", F.col("loan_completed").cast("double"))
+    prepared, inputs, names = M._with_kits(M._median_prepared(table, cols), cols, names)
     train = prepared.where(~F.col("is_test"))
-    lr = T.fit_logistic(train, cols).stages[-1]
-    rows = train.select(*cols, "label").collect()
-    x = np.array([[r[c] for c in cols] for r in rows], dtype=float)
+    model = T.fit_logistic(train, inputs)
+    lr = model.stages[-1]
+    rows = model.transform(train).select("kit_type", "l_features", "label").collect()
+    x = np.array([r["l_features"].toArray() for r in rows], dtype=float)
     y = np.array([r["label"] for r in rows])
+    assert x.shape[1] == len(names)
+    kits = {}
+    for r, row in zip(rows, x):  # one indicator is set: that of the account's kit
+        kits.setdefault(r["kit_type"], set()).add(tuple(n for n, v in zip(names[len(cols):], row[len(cols):]) if v))
+    assert all(len(found) == 1 for found in kits.values())
+    assert kits.pop(None, {()}) == {()}
+    found = {kit: name for kit, [(name,)] in kits.items()}
+    assert all(name.startswith(f"kit_{kit}") for kit, name in found.items())
+    assert len(set(found.values())) == len(found)
     w, b = lr.coefficients.toArray(), lr.intercept
     best = _objective(x, y, w, b)
     rng = np.random.default_rng(0)
@@ -108,3 +118,25 @@ def test_logistic_objective_is_minimal(spark, tables):
         dw = rng.normal(size=w.shape) * 1e-3 * (np.abs(w) + 1e-6)
         assert _objective(x, y, w + dw, b) >= best * (1 - 1e-9)
     assert _objective(x, y, w, b + 1e-3) >= best * (1 - 1e-9)
+
+
+def test_ten_thousand_kits_train_as_one_column(spark):
+    n = 10_000
+    # Kits with an even number are always paid off; every 50th account has no kit.
+    accounts = spark.range(2 * n).select(
+        F.when(F.col("id") % 50 != 49, F.format_string("kit %05d", F.col("id") % n)).alias("kit_type"),
+        (F.col("id") % 2 == 0).cast("double").alias("label"), F.lit(1.0).alias("x0"))
+    encoded, kits = T.with_kit_vector(accounts)
+    assert kits == [f"kit {i:05d}" for i in range(n) if i % 50 != 49]
+    assert encoded.columns == ["kit_type", "label", "x0", "kit_vector"]
+    vectors = {r["kit_type"]: r["kit_vector"] for r in encoded.collect()}
+    assert vectors[None].numNonzeros() == 0 and vectors[None].size == len(kits)
+    assert vectors["kit 00002"].indices.tolist() == [2]
+    weights = T.fit_logistic(encoded, ["x0", "kit_vector"], max_iter=20).stages[-1].coefficients.toArray()[1:]
+    assert all((w > 0) == (int(kit[4:]) % 2 == 0) for kit, w in zip(kits, weights))
+
+
+def test_accounts_without_any_kit_get_no_vector(spark):
+    accounts = spark.createDataFrame([("a", None), ("b", None)], "account_id string, kit_type string")
+    encoded, kits = T.with_kit_vector(accounts)
+    assert kits == [] and encoded.columns == accounts.columns
