@@ -148,8 +148,8 @@ def payment_amount_stats(ledger: DataFrame) -> DataFrame:
     )
 
 
-def loan_paid_percentage(ledger: DataFrame) -> DataFrame:
-    """Latest recorded running total over the latest plan total, times 100."""
+def latest_balances(ledger: DataFrame) -> DataFrame:
+    """Latest recorded running total and plan total per account, each where it isn't missing."""
     ord_ = time_order()
     return (
         keyed_rows(ledger)
@@ -158,10 +158,14 @@ def loan_paid_percentage(ledger: DataFrame) -> DataFrame:
             last_non_null("loan_received", ord_).alias("last_loan_received"),
             last_non_null("plan_total", ord_).alias("last_plan_total"),
         )
-        .select("account_id", paid_percentage().alias("loan_paid_percentage"))
     )
 
 
+def loan_paid_percentage(ledger: DataFrame) -> DataFrame:
+    """Latest recorded running total over the latest plan total, times 100."""
+    return latest_balances(ledger).select("account_id", paid_percentage().alias("loan_paid_percentage"))
+
+
 def days_to_first_payment(ledger: DataFrame) -> DataFrame:
     """Floored days from an account's first transaction to its first payment."""
     pay = is_type(PAYMENT)
