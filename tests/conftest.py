@@ -87,3 +87,21 @@ def hand_ledger(spark):
 @pytest.fixture(scope="session")
 def sf001(spark):
     return spark.read.parquet(os.path.join(data_dir(), "sf0.01", "ledger.parquet"))
+
+
+@pytest.fixture(scope="session")
+def hand_tables(spark, hand_ledger):
+    """A folder of tables: the hand-worked ledger, and made-up uploads that hold account A's rows."""
+    folder = tempfile.mkdtemp(prefix="ledgerlift-hand-")
+    hand_ledger.coalesce(1).write.parquet(f"{folder}/ledger.parquet")
+    head = ("Account ID,Account Kit Type,Date of Transaction,Type of Transaction,Value of Transaction,Number of Days Purchased,"
+            "Total Amount of Loan Received,Payment Plan Total Loan Value,Payment Plan Deposit,Payment Plan Daily Rate,Payment Plan Loan Duration")
+    body = [",".join("" if v is None else str(v) for v in (*row[1:], 10, 1, 90)) for row in HAND_ROWS if row[1] == "A"]
+    files = [(1, "batch", None, [head, *body]), (2, "single", "a", [head, *body]), (3, "single", "nobody", [head, *body]),
+             (4, "single", "A", [head.replace("Account ID", "Account"), *body])]
+    spark.createDataFrame([(i, f"{i}.csv", ts("2024-01-01 00:00:00"), mode, asked) for i, mode, asked, _ in files],
+                          "upload_id long, file_name string, uploaded_at timestamp_ntz, mode string, requested_account string"
+                          ).write.parquet(f"{folder}/uploads.parquet")
+    spark.createDataFrame([(i, k, line) for i, _, _, lines in files for k, line in enumerate(lines)],
+                          "upload_id long, line_no int, line string").write.parquet(f"{folder}/upload_lines.parquet")
+    return folder

@@ -67,6 +67,16 @@ def test_scores_reload_and_single_equals_batch(spark, tables, trained):
     assert again == batch
 
 
+def test_single_accounts_are_found_in_any_case(spark, trained, hand_tables, hand_ledger):
+    model_dir, _ = trained
+    found = {r.upload_id: r for r in M.score_single_account(spark, hand_tables, model_dir).collect()}
+    assert sorted(found) == [2, 3, 4]
+    alone = predict_accounts(hand_ledger.where("account_id = 'A'"), *M.load_models(spark, model_dir)).first()
+    assert tuple(found[2])[1:] == ("a", "scored", *alone)
+    assert tuple(found[3])[1:] == ("nobody", "not_found", None, None, None, None)
+    assert found[4].outcome not in ("scored", "not_found") and found[4].completion_probability is None
+
+
 def test_importances_sum_to_one(spark, trained):
     model_dir, _ = trained
     models = M.load_models(spark, model_dir)
