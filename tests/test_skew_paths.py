@@ -7,7 +7,7 @@ import os
 import pytest
 
 from ledgerlift.operators.account_aggregates import account_base, account_starts
-from ledgerlift.operators.sequences import payment_sequence_stats, with_account_start
+from ledgerlift.operators.sequences import payment_sequence_stats, ranges_needed, with_account_start
 from ledgerlift.sources import uploads as U
 from tests.conftest import data_dir
 from tests.oracle import _close
@@ -27,6 +27,14 @@ def test_sequence_stats_split_equals_unsplit(spark, order):
     assert _rows(plain, [0]) == _rows(split, [0])
 
 
+def test_larger_ledgers_get_more_ranges(spark):
+    ledger = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "ledger.parquet"))
+    payments = ledger.where("account_id is not null and txn_type = 'Payment'").count()
+    assert ranges_needed(ledger) is None
+    for base in (None, account_base(ledger)):
+        assert payments / ranges_needed(ledger, base, rows_per_range=5) <= 5
+
+
 def test_account_start_split_equals_unsplit(spark):
     ledger = spark.read.parquet(os.path.join(data_dir(), "odd", "ledger.parquet"))
     cols = ["txn_seq", "account_id", "t0"]
