@@ -1,7 +1,10 @@
 """Forests: large and small nodes are split alike, and no task adds up statistics for every node of a deep tree."""
 
+import json
+
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
@@ -42,3 +45,24 @@ def test_deep_trees_take_few_jobs(spark, rows):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth-{depth}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[1] <= jobs[0] + 2
+
+
+def test_trees_stay_a_table(rows, tmp_path, monkeypatch):
+    """What the driver and every scoring task hold of a model doesn't grow with its trees."""
+    settings = dict(labelCol="days", numTrees=9, maxBins=64, seed=1)
+    small, large = (forests.fit_forest_model(rows, RandomForestRegressor(maxDepth=depth, **settings)) for depth in (1, 20))
+    assert large.totalNumNodes > 50 * small.totalNumNodes
+    assert len(json.dumps(large.about)) < 1.1 * len(json.dumps(small.about))
+    scores = {r["account_id"]: r["prediction"] for r in large.transform(rows).collect()}
+    PipelineModel([large]).write().save(str(tmp_path / "saved"))
+    monkeypatch.setattr(forests, "SCORED_NODES", 100)
+    monkeypatch.setattr(forests, "SCORED_ROWS", 150)
+    again = PipelineModel.load(str(tmp_path / "saved")).transform(rows.repartition(7))
+    assert {r["account_id"]: r["prediction"] for r in again.collect()} == pytest.approx(scores)
+
+
+def test_samples_without_rows_grow_no_tree(spark):
+    two = spark.createDataFrame([("a", Vectors.dense(1.0), 4.0), ("b", Vectors.dense(2.0), 4.0)], ["account_id", "features", "days"])
+    model = forests.fit_forest_model(two, RandomForestRegressor(labelCol="days", numTrees=40, seed=1))
+    assert len(model.about["trees"]) < 40
+    assert {r["prediction"] for r in model.transform(two).collect()} == {4.0}
