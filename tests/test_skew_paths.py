@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import statistics
 
 import pytest
 
 from ledgerlift.operators.account_aggregates import account_base, account_starts
 from ledgerlift.operators.sequences import payment_sequence_stats, ranges_needed, with_account_start
+from ledgerlift.schema import LEDGER_SCHEMA
 from ledgerlift.sources import uploads as U
 from tests.conftest import data_dir
 from tests.oracle import _close
@@ -66,3 +69,15 @@ def test_rollup_invariants(spark):
     n_acc = ledger.where(F.col("account_id").isNotNull()).select("account_id").distinct().count()
     assert a.count() == n_acc
     assert a.where(F.col("early_payment_count") > F.col("payment_count")).count() == 0
+
+
+def test_base_needs_no_sorting_of_ledger_rows(spark):
+    amounts = {"Home": [10.0, 30.0], "Lamp": [50.0], None: [20.0, 20.0, None]}
+    rows = [(10 * k + i, "A", kit, dt.datetime(2023, 1, 1 + k), "Payment", a, a, 5.0 * k, 100.0 + i, 10.0, 1.0, 90.0)
+            for k, (kit, own) in enumerate(amounts.items()) for i, a in enumerate(own)]
+    base = account_base(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    assert "SortAggregate" not in base._jdf.queryExecution().sparkPlan().toString()
+    found, paid = base.first(), [a for own in amounts.values() for a in own if a]
+    assert (found.kit_type, found.plan_total, found.last_plan_total, found.last_loan_received) == ("Home", 100.0, 102.0, 10.0)
+    assert (found.payment_count, found.n_payment_rows, found.payment_sum) == (5, 6, sum(paid))
+    assert found.payment_mean == pytest.approx(statistics.mean(paid)) and found.payment_std == pytest.approx(statistics.stdev(paid))
