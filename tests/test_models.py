@@ -150,3 +150,14 @@ def test_accounts_without_any_kit_get_no_vector(spark):
     accounts = spark.createDataFrame([("a", None), ("b", None)], "account_id string, kit_type string")
     encoded, kits = T.with_kit_vector(accounts)
     assert kits == [] and encoded.columns == accounts.columns
+
+
+def test_accounts_of_a_training_are_scored_without_building_them_again(spark, scratch_dir, monkeypatch):
+    built, build, fit = [], M.feat.build_account_features, M._fit_and_save
+    monkeypatch.setattr(M.feat, "build_account_features", lambda ledger: built.append(1) or build(ledger))
+    monkeypatch.setattr(M, "_fit_and_save", lambda ledger, folder: fit(ledger, folder, T.ForestSettings(num_trees=3, max_depth=3, max_bins=16)))
+    monkeypatch.setattr(M, "default_model_dir", lambda *_: scratch_dir)
+    tables = os.path.join(data_dir(), "sf0.001")
+    first = sorted(M.score_completion(spark, tables).collect())
+    assert len(built) == 1
+    assert sorted(M.score_completion(spark, tables).collect()) == first and len(built) == 2
