@@ -17,6 +17,8 @@ from ledgerlift.sources.tables import read_ledger
 AMOUNTS = ("amount", "days_purchased", "loan_received", "plan_total", "plan_deposit", "plan_daily_rate", "plan_duration")
 #: Final statuses of loans that have ended.
 ENDED = ("Payoff", "Cancellation")
+#: Ledger rows that one task combines into transactions.
+ROWS_PER_TASK = 250_000
 
 
 def one_spelling(column: str) -> F.Column:
@@ -24,7 +26,7 @@ def one_spelling(column: str) -> F.Column:
     return F.nullif(F.upper(F.trim(F.col(column))), F.lit(""))
 
 
-def merge_deliveries(ledger: DataFrame) -> DataFrame:
+def merge_deliveries(ledger: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each transaction of a ledger once, with the number of rows that delivered it.
 
     Rows with equal content are one transaction, whatever their position and
@@ -32,7 +34,14 @@ def merge_deliveries(ledger: DataFrame) -> DataFrame:
     position as well. All of it is one grouping, which combines before the
     shuffle, so a transaction delivered very often stays cheap. Rows without an
     account are left out.
+
+    Few transactions repeat, so a task keeps nearly all of its rows in memory
+    while it combines them. The rows of a large ledger are therefore dealt to
+    tasks of about ``rows_per_task`` rows first.
     """
+    tasks = -(-ledger.count() // rows_per_task)
+    if tasks > 1:  # copies of one position stay as far apart as they were read
+        ledger = ledger.repartition(tasks, F.col("txn_seq"), F.spark_partition_id())
     rows = ledger.withColumns({c: one_spelling(c) for c in ("account_id", "kit_type")} | {c: nan_to_null(c) for c in AMOUNTS})
     content = [c for c in ledger.columns if c not in ("txn_seq", "ingested_at")]
     undated = F.when(F.col("txn_ts").isNull(), F.col("txn_seq")).alias("undated_seq")

@@ -31,6 +31,17 @@ def test_cleaning_twice_changes_only_the_copies(spark):
     assert twice.drop("n_copies").exceptAll(once.drop("n_copies")).isEmpty() and twice.count() == once.count()
 
 
+def test_large_ledgers_are_cleaned_in_small_tasks(spark):
+    day = F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz")
+    ledger = spark.range(60, numPartitions=1).select(
+        F.col("id").alias("txn_seq"), (F.col("id") % 20).cast("string").alias("account_id"), F.lit("Home").alias("kit_type"), day.alias("txn_ts"),
+        F.lit("Payment").alias("txn_type"), *[F.lit(1.0).alias(c) for c in P.AMOUNTS], day.alias("ingested_at"))
+    small = P.merge_deliveries(ledger, rows_per_task=10)
+    assert "RepartitionByExpression" in small._jdf.queryExecution().analyzed().toString()
+    assert sorted((r.txn_seq, r.n_copies) for r in small.collect()) == [(i, 3) for i in range(20)]
+    assert small.exceptAll(P.merge_deliveries(ledger)).isEmpty()
+
+
 def test_snapshots_use_only_what_had_arrived(spark):
     ledger = read_ledger(spark, os.path.join(data_dir(), "sf0.001"))
     found = P.yearly_snapshots(ledger)
