@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -161,3 +162,19 @@ def test_accounts_of_a_training_are_scored_without_building_them_again(spark, sc
     first = sorted(M.score_completion(spark, tables).collect())
     assert len(built) == 1
     assert sorted(M.score_completion(spark, tables).collect()) == first and len(built) == 2
+
+
+def test_both_forests_are_fitted_at_the_same_time(hand_ledger, tmp_path, monkeypatch):
+    both, saved = threading.Barrier(2, timeout=60), []
+
+    class Model:
+        def save(self, path):
+            saved.append(os.path.basename(path))
+
+    def fit(*_):
+        both.wait()  # fails if the other fit doesn't start before this one ends
+        return Model()
+
+    monkeypatch.setattr(T, "fit_forest", fit)
+    M._fit_and_save(hand_ledger, str(tmp_path))
+    assert sorted(saved) == [T.CLASSIFIER, T.REGRESSOR]
