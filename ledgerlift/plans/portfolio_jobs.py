@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.expressions import last_non_null, nan_to_null
 from ledgerlift.operators import account_aggregates as agg
 from ledgerlift.plans import features as feat
-from ledgerlift.session import work_path
+from ledgerlift.session import at_once, work_path
 from ledgerlift.sources.tables import read_ledger
 
 AMOUNTS = ("amount", "days_purchased", "loan_received", "plan_total", "plan_deposit", "plan_daily_rate", "plan_duration")
@@ -167,7 +167,7 @@ def yearly_snapshots(ledger: DataFrame) -> DataFrame:
 
     years = range(span["first"] + 1, span["last"]) if span["first"] else ()
     none = ledger.sparkSession.createDataFrame([], "snapshot_year int, account_id string, features array<double>, paid_off_next_year int")
-    return reduce(DataFrame.unionByName, map(snapshot, years), none)
+    return reduce(DataFrame.unionByName, at_once(ledger.sparkSession, *[partial(snapshot, year) for year in years]), none)
 
 
 def open_account_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

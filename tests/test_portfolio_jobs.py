@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,15 @@ def test_snapshots_use_only_what_had_arrived(spark):
 def test_snapshots_of_a_single_year_are_empty(spark):
     ledger = read_ledger(spark, os.path.join(data_dir(), "sf0.001"))
     assert P.yearly_snapshots(ledger.where(F.year("ingested_at") == 2022)).isEmpty()
+
+
+def test_snapshots_are_built_at_the_same_time(spark, monkeypatch):
+    ledger = read_ledger(spark, os.path.join(data_dir(), "sf0.001")).where(F.year("ingested_at").between(2021, 2024))
+    both = threading.Barrier(2, timeout=60)
+
+    def build(rows):
+        both.wait()  # fails if the other year doesn't start before this one ends
+        return build_account_features(rows)
+
+    monkeypatch.setattr(P.feat, "build_account_features", build)
+    assert {r[0] for r in P.yearly_snapshots(ledger).select("snapshot_year").distinct().collect()} == {2022, 2023}
